@@ -151,7 +151,8 @@ def audit(models: DataFrame, factors: DataFrame) -> DataFrame:
 def coverage(versions: DataFrame, resolved: DataFrame, history: DataFrame) -> DataFrame:
     """Per version: distinct users and items of ``history``, how many it covers, rows it can score.
 
-    ``resolved`` is ``resolve_all`` output (vectors of the version's rank only).
+    ``resolved`` holds (side, model_id, id, ...) rows of the vectors that count
+    for each version, such as those of the version's rank.
     History is first reduced to one row per (user, item) pair with its row count,
     so the per-version joins run over pairs rather than over every rating.
     """
@@ -161,8 +162,8 @@ def coverage(versions: DataFrame, resolved: DataFrame, history: DataFrame) -> Da
     totals = pairs.agg(
         F.countDistinct("user_id").alias("u"), F.countDistinct("item_id").alias("i")
     ).first()
-    vu = side(resolved, USER).select("model_id", F.col("id").alias("user_id"))
-    vi = side(resolved, ITEM).select("model_id", F.col("id").alias("item_id"))
+    vu = side(resolved, USER).select("model_id", F.col("id").alias("user_id")).distinct()
+    vi = side(resolved, ITEM).select("model_id", F.col("id").alias("item_id")).distinct()
     cu = vu.join(users, "user_id", "left_semi").groupBy("model_id").agg(F.count(F.lit(1)).alias("covered_users"))
     ci = vi.join(items, "item_id", "left_semi").groupBy("model_id").agg(F.count(F.lit(1)).alias("covered_items"))
     rows = (

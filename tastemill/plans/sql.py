@@ -32,3 +32,39 @@ FIRST_ARRIVALS = (
     "SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, user_id, item_id, rating, ts) AS rn "
     "FROM rating_arrivals) WHERE rn = 1"
 )
+
+# Metadata rows with at least one user and one item vector of their rank under their id.
+COMPLETE = (
+    "SELECT m.id, m.rank, m.created FROM models m "
+    "WHERE EXISTS (SELECT 1 FROM user_factors u WHERE u.model_id = m.id AND len(u.features) = m.rank) "
+    "AND EXISTS (SELECT 1 FROM product_factors p WHERE p.model_id = m.id AND len(p.features) = m.rank)"
+)
+
+# CTEs: the default version (newest complete), its rank, and its clean factor rows.
+RESOLVED_DEFAULT = f"""
+v AS (SELECT max(id) AS v FROM ({COMPLETE})),
+r AS (SELECT arg_max(rank, created) AS r FROM models WHERE id = (SELECT v FROM v)),
+f AS (SELECT 'user' AS side, id, features FROM user_factors
+        WHERE model_id = (SELECT v FROM v) AND len(features) = (SELECT r FROM r)
+      UNION
+      SELECT 'item' AS side, id, features FROM product_factors
+        WHERE model_id = (SELECT v FROM v) AND len(features) = (SELECT r FROM r)),
+clean AS (SELECT side, id, any_value(features) AS features FROM f GROUP BY side, id HAVING count(*) = 1),
+cu AS (SELECT id, features FROM clean WHERE side = 'user'),
+ci AS (SELECT id, features FROM clean WHERE side = 'item')
+"""
+
+# CTEs: every complete version (latest complete row per id) and its clean factor rows.
+RESOLVED_ALL = f"""
+cv AS (SELECT id, arg_max(rank, created) AS rank FROM ({COMPLETE}) GROUP BY id),
+fa AS (SELECT 'user' AS side, u.model_id, u.id, u.features FROM user_factors u
+         JOIN cv ON u.model_id = cv.id AND len(u.features) = cv.rank
+       UNION
+       SELECT 'item' AS side, p.model_id, p.id, p.features FROM product_factors p
+         JOIN cv ON p.model_id = cv.id AND len(p.features) = cv.rank),
+clean_all AS (SELECT model_id, side, id, any_value(features) AS features FROM fa
+              GROUP BY model_id, side, id HAVING count(*) = 1)
+"""
+
+# Dot product of two DuckDB lists.
+DOT = "list_dot_product({a}, {b})"
