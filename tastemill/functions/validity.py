@@ -47,6 +47,9 @@ def is_valid_rating(
     """True for rows ALS can train on: ids present and in range, rating a number.
 
     The rating's scale is not checked; a ten-point import stays as it is.
+    Never NULL: every comparison on a nullable column is ANDed with that
+    column's NOT NULL test. Kept as a plain conjunction so that the NOT NULL
+    and range predicates are pushed into the Parquet scan.
     """
     u, i, r = F.col(user), F.col(item), F.col(rating)
     valid = (
@@ -59,4 +62,4 @@ def is_valid_rating(
     )
     if row_id is not None:
         valid = F.col(row_id).isNotNull() & valid
-    return F.coalesce(valid, F.lit(False))
+    return valid

@@ -80,18 +80,41 @@ def resolve_factors(models: DataFrame, factors: DataFrame, version: int | None =
     return _clean(factors.where(F.col("model_id") == F.lit(version)), meta.select(F.col("id").alias("model_id"), "rank"))
 
 
-def resolve_all(models: DataFrame, factors: DataFrame) -> DataFrame:
+def complete_version_ranks(models: DataFrame, factors: DataFrame) -> list[tuple[int, int]]:
+    """(id, rank) of every complete version, the latest complete row per id.
+
+    One row per published version: a short list, collected once so that the
+    factor scans can be filtered by version id instead of recomputing it.
+    """
+    rows = latest_per_id(complete_versions(models, factors).select("id", "rank", "created")).collect()
+    return sorted((r["id"], r["rank"]) for r in rows)
+
+
+def versions_frame(spark, versions: list[tuple[int, int]]) -> DataFrame:
+    """A small (model_id, rank) table of the given versions."""
+    return spark.createDataFrame(versions, "model_id int, rank int")
+
+
+def matching_vectors(factors: DataFrame, versions: DataFrame, ids: list[int]) -> DataFrame:
+    """Factor rows of the given versions whose length equals that version's rank."""
+    scoped = factors.where(F.col("model_id").isin(ids)) if ids else factors.limit(0)
+    return scoped.join(F.broadcast(versions), "model_id").where(F.size("features") == F.col("rank"))
+
+
+def resolve_all(models: DataFrame, factors: DataFrame, versions: list[tuple[int, int]] | None = None) -> DataFrame:
     """Clean factor rows, as in ``resolve_factors``, of every complete version at once.
 
     Columns: model_id, rank, side, id, features.
     """
-    versions = latest_per_id(complete_versions(models, factors).select("id", "rank", "created"))
-    return _clean(factors, versions.select(F.col("id").alias("model_id"), "rank"), keep_rank=True)
+    if versions is None:
+        versions = complete_version_ranks(models, factors)
+    frame = versions_frame(factors.sparkSession, versions)
+    return _clean(factors.where(F.col("model_id").isin([v for v, _ in versions])), frame, keep_rank=True)
 
 
 def _clean(factors: DataFrame, ranks: DataFrame, keep_rank: bool = False) -> DataFrame:
-    # ranks is one row per version: a small side, joined before the per-id aggregation.
-    matching = factors.join(ranks, "model_id").where(F.size("features") == F.col("rank"))
+    # ranks is one row per version: a small side, broadcast before the per-id aggregation.
+    matching = factors.join(F.broadcast(ranks), "model_id").where(F.size("features") == F.col("rank"))
     per_id = matching.groupBy("model_id", "side", "id").agg(
         F.min("features").alias("lo"), F.max("features").alias("hi"), F.first("rank").alias("rank")
     )
@@ -148,7 +171,7 @@ def audit(models: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def coverage(versions: DataFrame, resolved: DataFrame, history: DataFrame) -> DataFrame:
+def coverage(versions: list[int], resolved: DataFrame, history: DataFrame) -> DataFrame:
     """Per version: distinct users and items of ``history``, how many it covers, rows it can score.
 
     ``resolved`` holds (side, model_id, id, ...) rows of the vectors that count
@@ -172,7 +195,7 @@ def coverage(versions: DataFrame, resolved: DataFrame, history: DataFrame) -> Da
         .groupBy("model_id")
         .agg(F.sum("n").alias("covered_rows"))
     )
-    ids = versions.select(F.col("id").alias("model_id")).distinct()
+    ids = history.sparkSession.createDataFrame([(v,) for v in versions], "model_id int")
     return (
         ids.join(cu, "model_id", "left")
         .join(ci, "model_id", "left")

@@ -15,7 +15,7 @@ from tastemill.sinks.tables import HistoryTable, write_quarantine
 from tastemill.sinks.model_store import read_or_empty
 from tastemill.sources.schemas import RATINGS_SCHEMA
 from tastemill.sources.tables import Tables
-from tastemill.functions.hashing import VALIDATION
+from tastemill.functions.hashing import TRAINING, VALIDATION
 
 QUARANTINE_SCHEMA = T.StructType(RATINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
@@ -202,9 +202,20 @@ SELECT user_id, item_id FROM ({VALID_RATINGS}) WHERE {BUCKET} BETWEEN 60 AND 89
 """
 
 
+def training_rows(ratings: DataFrame) -> DataFrame:
+    """Valid training-split rows without per-id deduplication.
+
+    Copies of a row share its user and item, so this gives the same sets of
+    known users and items as the deduplicated split, without its shuffle.
+    """
+    return split_ops.hash_split(ops.to_training_rows(ratings)).where(F.col("split") == TRAINING)
+
+
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, users, items and cold rows of each split."""
-    return split_ops.split_sizes(holdout_split(spark, tables_dir))
+    ratings = Tables(spark, tables_dir).ratings()
+    split = split_ops.hash_split(ops.valid_ratings(ratings))
+    return split_ops.split_sizes(split, training_rows(ratings))
 
 
 SPLIT_SIZES_SQL = f"""
@@ -221,7 +232,9 @@ FROM s GROUP BY split
 
 def cold_start_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation and test rows that cannot be scored: user or item missing from training."""
-    return split_ops.cold_start_rows(holdout_split(spark, tables_dir))
+    ratings = Tables(spark, tables_dir).ratings()
+    split = split_ops.hash_split(ops.valid_ratings(ratings))
+    return split_ops.cold_start_rows(split, training_rows(ratings))
 
 
 COLD_START_PAIRS_SQL = f"""
