@@ -60,6 +60,15 @@ def with_rejection_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
+def rejected_once_per_id(ratings: DataFrame) -> DataFrame:
+    """Each rejected id once, with its reason.
+
+    Copies of a row share its validity, so invalid rows are picked out before
+    the per-id deduplication and only they are shuffled.
+    """
+    return once_per_id(with_rejection_reason(ratings))
+
+
 def to_triples(ratings: DataFrame) -> DataFrame:
     """(user_id int, item_id int, rating) for every valid observation, repeats kept."""
     return to_training_rows(ratings).select("user_id", "item_id", "rating")

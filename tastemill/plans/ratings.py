@@ -256,7 +256,7 @@ def ingest(ratings: DataFrame, history: HistoryTable, quarantine_path: str, vers
     """Write valid rows once per id to ``history`` and every rejected id, with its reason,
     to the quarantine. The two outputs partition the distinct ids; nothing is dropped."""
     history.write(ops.valid_ratings(ratings), version)
-    rejected = ops.with_rejection_reason(ops.once_per_id(ratings))
+    rejected = ops.rejected_once_per_id(ratings)
     write_quarantine(rejected, quarantine_path, mode="overwrite")
 
 

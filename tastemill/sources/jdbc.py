@@ -2,15 +2,18 @@
 
 The scan is split into ``num_partitions`` range queries on a numeric column so
 that executors read in parallel. Timestamp bounds are expressed as DataFrame
-filters; Catalyst pushes them into each range query's WHERE clause.
+filters on the raw column; Catalyst pushes them into each range query's WHERE
+clause. A ``ts`` stored as a SQL timestamp is converted to epoch seconds after
+the bounds are applied.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tastemill.sources.schemas import RATINGS_SCHEMA, check_schema
+from tastemill.sources.schemas import RATINGS_SCHEMA, SchemaMismatch, check_schema
 
 
 def read_ratings_jdbc(
@@ -39,13 +42,26 @@ def read_ratings_jdbc(
             .option("numPartitions", str(num_partitions))
         )
     df = reader.load()
-    df = df.select(*[F.col(f.name).cast(f.dataType) for f in RATINGS_SCHEMA.fields])
-    check_schema(df.schema, RATINGS_SCHEMA, f"{url} {table}")
+    missing = [f.name for f in RATINGS_SCHEMA.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{url} {table}: missing columns {missing}")
+    # Bounds are applied to the raw column, before any cast, so the database evaluates them.
+    is_timestamp = isinstance(df.schema["ts"].dataType, (T.TimestampType, T.TimestampNTZType))
+
+    def bound(seconds):
+        return F.timestamp_seconds(F.lit(seconds)) if is_timestamp else F.lit(seconds)
+
     if after is not None:
-        df = df.where(F.col("ts") > F.lit(after))
+        df = df.where(F.col("ts") > bound(after))
     if until is not None:
-        df = df.where(F.col("ts") <= F.lit(until))
-    return df
+        df = df.where(F.col("ts") <= bound(until))
+    ts = F.unix_seconds(F.col("ts")) if is_timestamp else F.col("ts")
+    out = df.select(
+        *[F.col(f.name).cast(f.dataType) for f in RATINGS_SCHEMA.fields if f.name != "ts"],
+        ts.cast("bigint").alias("ts"),
+    )
+    check_schema(out.schema, RATINGS_SCHEMA, f"{url} {table}")
+    return out
 
 
 def latest_timestamp_jdbc(
