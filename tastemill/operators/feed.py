@@ -73,19 +73,20 @@ def merge_by_id(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def mark_progression(ratings: DataFrame, arrivals: DataFrame, mark) -> DataFrame:
+def mark_progression(seen: DataFrame, arrivals: DataFrame, mark) -> DataFrame:
     """Per UTC day of arrival: rows, ids new to the service, late new ids and the mark after.
 
-    ``mark`` is the greatest ts of ``ratings`` before the feed starts. An id is
-    new on the first day it is delivered unless ``ratings`` holds it; it is
-    late when its ts is at or below the mark as it stood before that day.
-    The running mark is a window over one row per day, not over the rows.
+    ``seen`` holds the ids stored before these arrivals (column ``id``) and
+    ``mark`` the timestamp mark before them. An id is new on the first day it
+    is delivered unless ``seen`` holds it; it is late when its ts is at or
+    below the mark as it stood before that day. The running mark is a window
+    over one row per day, not over the rows.
     """
     days = arrivals.withColumn("day", epoch_day("arrived_at"))
     per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"), F.max("ts").alias("day_max"))
     first = F.min(F.struct("day", "arrived_at", "ts")).alias("f")
     per_id = days.groupBy("id").agg(first).select("id", "f.day", "f.ts")
-    new_ids = per_id.join(ratings.select("id"), "id", "left_anti")
+    new_ids = per_id.join(seen.select("id"), "id", "left_anti")
 
     ordered = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     start = F.lit(mark).cast("bigint")

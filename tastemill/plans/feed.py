@@ -111,15 +111,17 @@ SELECT id, user_id, item_id, rating, ts, 'feed' AS source FROM f WHERE id NOT IN
 """
 
 
-def streaming_mark_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per daily batch of the feed: rows, new ids, late new ids and the timestamp mark after it."""
+def mark_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of the feed, computed over the whole feed at once: rows, new ids,
+    late new ids and the timestamp mark after the day (the batch form of the
+    streaming progress report)."""
     t = Tables(spark, tables_dir)
     ratings = t.ratings()
     mark = ratings_ops.scalar(ratings_ops.max_ts(ratings))
     return ops.mark_progression(ratings, t.arrivals(), mark)
 
 
-STREAMING_MARK_PROGRESSION_SQL = """
+MARK_PROGRESSION_SQL = """
 WITH d AS (SELECT *, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day FROM rating_arrivals),
 per_day AS (SELECT day, count(*) AS n_rows, max(ts) AS day_max FROM d GROUP BY day),
 marks AS (SELECT day, n_rows, day_max,

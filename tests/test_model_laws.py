@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tastemill.operators import als, scoring, tuning
 from tastemill.operators.ratings import valid_ratings

@@ -1,6 +1,5 @@
 """Validity and parsing rules, cursor laws, split stability, store retries and restarts."""
 
-import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tastemill.sinks.model_store import ModelStore
 from tastemill.sinks.tables import HistoryTable
 from tastemill.sources.schemas import ARRIVALS_SCHEMA, RATINGS_SCHEMA, SchemaMismatch
 from tastemill.sources.tables import read_declared
-from tastemill.streaming import merge
+from tastemill.streaming import merge, progress
 
 NAN = float("nan")
 
@@ -166,11 +165,15 @@ def test_refresh_redoes_an_unfinished_version(spark, small_dir):
     assert n_users == history.rows(up_to=6).select("user_id").distinct().count()
 
 
-def test_streaming_merge_ignores_batch_sizes(spark, small_dir):
-    # Lay the feed out as several files grouped by arrival day, then stream one file per batch.
+def test_streams_ignore_batch_sizes(spark, small_dir):
+    # Land the feed as files of four whole arrival days each, written in day order,
+    # and stream one file per batch.
     feed = read_declared(spark, f"{small_dir}/rating_arrivals.parquet", ARRIVALS_SCHEMA)
     landing = f"{new_run_dir(spark, 'test-landing')}/feed"
-    feed.withColumn("d", F.to_date("arrived_at")).repartition("d").drop("d").write.parquet(landing)
+    days = [r[0] for r in feed.select(F.to_date("arrived_at")).distinct().orderBy(1).collect()]
+    groups = [days[k : k + 4] for k in range(0, len(days), 4)]
+    for group in groups:
+        feed.where(F.to_date("arrived_at").isin(group)).coalesce(1).write.mode("append").parquet(landing)
     run = new_run_dir(spark, "test-merge")
     stream = spark.readStream.schema(ARRIVALS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     ratings = read_declared(spark, f"{small_dir}/ratings.parquet", RATINGS_SCHEMA)
@@ -179,7 +182,10 @@ def test_streaming_merge_ignores_batch_sizes(spark, small_dir):
     from tests.conftest import assert_same_rows
     from tastemill.sinks.model_store import read_or_empty
 
-    history = read_or_empty(spark, f"{run}/h", merge.MERGED_TABLE_SCHEMA).drop("epoch")
-    assert_same_rows(history, small_dir, merge.STREAMING_MERGE_ARRIVALS_SQL)
+    history = read_or_empty(spark, f"{run}/h", merge.MERGED_TABLE_SCHEMA)
+    assert history.select("epoch").distinct().count() == len(groups) + 1
+    assert_same_rows(history.drop("epoch"), small_dir, merge.STREAMING_MERGE_ARRIVALS_SQL)
     quarantine = read_or_empty(spark, f"{run}/q", merge.QUARANTINE_SCHEMA).drop("epoch")
     assert_same_rows(quarantine, small_dir, merge.STREAMING_QUARANTINE_SQL)
+    progress.progress_stream(spark, stream, ratings, f"{run}/seen", f"{run}/progress", f"{run}/ck2")
+    assert_same_rows(progress.read_progress(spark, f"{run}/progress"), small_dir, progress.STREAMING_MARK_PROGRESSION_SQL)
