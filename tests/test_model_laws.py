@@ -150,3 +150,22 @@ def test_split_fit_scores_the_test_rows(spark, small_dir):
     assert row["n_test"] >= row["n_scored"] > 0
     assert math.isfinite(row["rmse"]) and row["rmse"] >= 0
     assert train.test_split_rmse(spark, small_dir).first() == row
+
+
+def test_sinks_write_what_was_fitted(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tastemill.plans import publish
+
+    store, version = publish.publish_default(spark, small_dir)
+    assert version == 6
+    meta = store.metadata().collect()
+    assert [(m["id"], m["rank"], m["reg_param"], m["max_iter"]) for m in meta] == [(6, 6, 0.01, 2)]
+    models = store.models().orderBy("id", "created").collect()
+    assert len(models) == 7 and models[-1]["id"] == 6
+    rows = valid_ratings(Tables(spark, small_dir).ratings())
+    refit = als.fit(rows, als.Params())
+    for side, written in (("user", store.user_factors()), ("item", store.product_factors())):
+        got = written.where(F.col("model_id") == 6).select("id", "features").orderBy("id").collect()
+        want = (refit.users if side == "user" else refit.items).orderBy("id").collect()
+        assert got == want, side
