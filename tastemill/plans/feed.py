@@ -61,7 +61,7 @@ def rerated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(user, item) pairs rated under more than one id across history and feed."""
     history, feed = _valid_history_and_feed(Tables(spark, tables_dir))
     rows = history.select("id", "user_id", "item_id", "rating").unionByName(
-        feed.join(history.select("id"), "id", "left_anti").select("id", "user_id", "item_id", "rating")
+        ratings_ops.not_in_history(feed, history).select("id", "user_id", "item_id", "rating")
     )
     return ops.rerated_pairs(rows)
 
@@ -88,7 +88,7 @@ def merge_into_history(spark: SparkSession, history_path: str, ratings: DataFram
         base.write.mode("overwrite").parquet(history_path)
         existing = read_or_empty(spark, history_path, MERGED_SCHEMA)
     feed = ratings_ops.valid_arrivals(arrivals)
-    new = feed.join(existing.select("id"), "id", "left_anti").select(
+    new = ratings_ops.not_in_history(feed, existing).select(
         "id", "user_id", "item_id", "rating", "ts", F.lit(ops.FEED).alias("source")
     )
     new.write.mode("append").parquet(history_path)

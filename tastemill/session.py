@@ -12,12 +12,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime options the jobs rely on (time zone, AQE, dynamic overwrite)."""
+    """Set the runtime options the jobs are tuned for (time zone, adaptive execution).
+
+    Writers that replace one partition set dynamic overwrite themselves, so a
+    caller's own overwrites keep their usual meaning.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

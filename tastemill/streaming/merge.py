@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastemill.operators import ratings as ratings_ops
+from tastemill.operators.ratings import not_in_history
 from tastemill.operators.feed import FEED, HISTORY
 from tastemill.plans.feed import MERGE_ARRIVALS_INTO_HISTORY_SQL, MERGED_SCHEMA
 from tastemill.plans.sql import FIRST_ARRIVALS, VALID
@@ -24,7 +25,6 @@ from tastemill.sinks.model_store import read_or_empty
 from tastemill.sources.feed import arrivals_stream
 from tastemill.sources.schemas import ARRIVALS_SCHEMA
 from tastemill.sources.tables import Tables
-from tastemill.streaming.retrain import not_in_history
 
 EPOCH = "epoch"
 MERGED_TABLE_SCHEMA = T.StructType(MERGED_SCHEMA.fields + [T.StructField(EPOCH, T.LongType())])
