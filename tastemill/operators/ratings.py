@@ -52,7 +52,14 @@ def valid_arrivals(arrivals: DataFrame) -> DataFrame:
     Keeps ``arrived_at`` of that delivery.
     """
     first = earliest_delivery(arrivals.where(is_valid_rating()))
-    return to_training_rows(first).join(first.select("id", "arrived_at"), "id")
+    return first.select(
+        "id",
+        F.col("user_id").cast("int").alias("user_id"),
+        F.col("item_id").cast("int").alias("item_id"),
+        "rating",
+        "ts",
+        "arrived_at",
+    )
 
 
 def with_rejection_reason(df: DataFrame) -> DataFrame:
