@@ -75,10 +75,6 @@ class Factors:
     users: DataFrame
     items: DataFrame
 
-    def unpersist(self) -> None:
-        self.users.unpersist()
-        self.items.unpersist()
-
 
 def default_blocks(df: DataFrame) -> int:
     """Block count for users and items: the cluster's default parallelism.
@@ -98,7 +94,9 @@ def fit(
 
     ``num_blocks`` sets both user and item blocks; it decides the parallelism
     of every iteration's shuffle and the exact factor values, so it is pinned
-    rather than left to the input's partitioning.
+    rather than left to the input's partitioning. Runs of more than ten
+    iterations checkpoint the factors to the session's checkpoint folder every
+    ten iterations (ALS's default interval), which keeps the lineage short.
     """
     params = check_params(params.rank, params.reg_param, params.max_iter)
     blocks = num_blocks or default_blocks(triples)
