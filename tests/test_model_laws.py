@@ -169,3 +169,10 @@ def test_sinks_write_what_was_fitted(spark, small_dir):
         got = written.where(F.col("model_id") == 6).select("id", "features").orderBy("id").collect()
         want = (refit.users if side == "user" else refit.items).orderBy("id").collect()
         assert got == want, side
+
+
+def test_joined_predictions_equal_the_plain_join(tiny_model):
+    rows, users, items = tiny_model
+    plain = scoring.actual_vs_predicted(rows, scoring.predict(rows, users, items))
+    fast = scoring.joined_predictions(rows, users, items)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, plain.collect()))
