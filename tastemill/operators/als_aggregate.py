@@ -1,0 +1,100 @@
+"""ALS whose normal equations are built by aggregation, for ratings with very hot ids.
+
+MLlib's block ALS gathers every rating of an item into one task when it
+solves that item, so an item holding a large share of all ratings makes one
+task do that share of each iteration's work. Here each half-step is:
+
+1. join the ratings to the vectors of the side held fixed (an equi-join:
+   broadcast when small, otherwise shuffled with adaptive skew splitting);
+2. per id of the side being solved, sum ``y y'`` (upper triangle) and
+   ``r y`` with built-in ``sum`` aggregates, which combine map-side, so a hot
+   id's terms are added up in every map task before one row per task is
+   shuffled;
+3. solve each id's ``(Y'Y + lambda n I) x = Y'r`` in batches with numpy
+   inside ``mapInPandas``; each row is one id's small k x k system.
+
+The regularisation is scaled by each id's rating count, as in MLlib, and
+users are solved last, so each user vector satisfies its normal equation.
+Start vectors come from a hash of (seed, id), so they do not depend on
+partitioning. The price is two shuffles of the ratings per iteration instead
+of MLlib's shuffles of factor vectors; use it when a few ids dominate.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.operators.als import DEFAULT_SEED, Factors, Params, checked
+
+# Factor vectors are materialised each half-step; every this many iterations
+# they are also checkpointed to the shared folder to cut the lineage.
+CHECKPOINT_EVERY = 5
+
+_HASH_SCALE = float(2**63)
+
+
+def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Non-negative unit vectors per id from a seeded hash: (id, features)."""
+    parts = [F.abs(F.xxhash64(F.col("id"), F.lit(seed), F.lit(j)) / F.lit(_HASH_SCALE)) for j in range(rank)]
+    raw = F.array(*parts)
+    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
+    return ids.select("id", F.transform(raw, lambda x: x / norm).alias("features"))
+
+
+def _solver(rank: int, reg_param: float):
+    upper = [(a, b) for a in range(rank) for b in range(a, rank)]
+
+    def solve(batches):
+        for pdf in batches:
+            n = pdf["n"].to_numpy(dtype=np.float64)
+            gram = np.zeros((len(pdf), rank, rank))
+            for a, b in upper:
+                col = pdf[f"g{a}_{b}"].to_numpy(dtype=np.float64)
+                gram[:, a, b] = col
+                gram[:, b, a] = col
+            gram += reg_param * n[:, None, None] * np.eye(rank)[None, :, :]
+            rhs = np.stack([pdf[f"r{a}"].to_numpy(dtype=np.float64) for a in range(rank)], axis=1)
+            x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
+            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "features": list(x)})
+
+    return solve
+
+
+def half_step(ratings: DataFrame, fixed: DataFrame, fixed_key: str, solve_key: str, rank: int, reg_param: float) -> DataFrame:
+    """Vectors of the ``solve_key`` side given the ``fixed_key`` side's vectors."""
+    joined = ratings.join(fixed.select(F.col("id").alias(fixed_key), F.col("features").alias("_f")), fixed_key)
+    f = F.col("_f")
+    sums = [F.sum(f[a] * f[b]).alias(f"g{a}_{b}") for a in range(rank) for b in range(a, rank)]
+    sums += [F.sum(F.col("rating") * f[a]).alias(f"r{a}") for a in range(rank)]
+    terms = joined.groupBy(F.col(solve_key).alias("id")).agg(F.count(F.lit(1)).alias("n"), *sums)
+    return terms.mapInPandas(_solver(rank, reg_param), "id int, features array<double>")
+
+
+def fit(triples: DataFrame, params: Params = Params(), seed: int = DEFAULT_SEED) -> Factors:
+    """Fit explicit ALS on (user_id int, item_id int, rating double) rows; see the module notes."""
+    params = checked(params)
+    ratings = triples.select("user_id", "item_id", "rating").persist()
+    spark = ratings.sparkSession
+    has_checkpoint_dir = bool(spark.sparkContext.getCheckpointDir())
+    users = start_vectors(ratings.select(F.col("user_id").alias("id")).distinct(), params.rank, seed).persist()
+    items = None
+    try:
+        for iteration in range(1, params.max_iter + 1):
+            cut = has_checkpoint_dir and iteration % CHECKPOINT_EVERY == 0
+            new_items = half_step(ratings, users, "user_id", "item_id", params.rank, params.reg_param)
+            new_items = new_items.checkpoint() if cut else new_items.persist()
+            new_items.count()
+            if items is not None:
+                items.unpersist()
+            items = new_items
+            new_users = half_step(ratings, items, "item_id", "user_id", params.rank, params.reg_param)
+            new_users = new_users.checkpoint() if cut else new_users.persist()
+            new_users.count()
+            users.unpersist()
+            users = new_users
+    finally:
+        ratings.unpersist()
+    return Factors(params.rank, users, items)

@@ -1,0 +1,48 @@
+"""The aggregation-built ALS: same laws as the block solver, and comparable held-out error."""
+
+import numpy as np
+
+from tastemill.functions.hashing import TRAINING, VALIDATION
+from tastemill.operators import als, scoring
+from tastemill.operators.ratings import valid_ratings
+from tastemill.operators.split import hash_split
+from tastemill.sources.tables import Tables
+from pyspark.sql import functions as F
+
+
+def test_user_vectors_solve_the_normal_equation(spark, small_dir):
+    rows = valid_ratings(Tables(spark, small_dir).ratings())
+    factors = als.fit(rows, als.Params(6, 0.01, 2), solver=als.AGGREGATE)
+    users = {r["id"]: np.array(r["features"]) for r in factors.users.collect()}
+    items = {r["id"]: np.array(r["features"]) for r in factors.items.collect()}
+    by_user = {}
+    for r in rows.select("user_id", "item_id", "rating").collect():
+        by_user.setdefault(r["user_id"], []).append((r["item_id"], r["rating"]))
+    assert set(users) == set(by_user)
+    assert set(items) == {r[0] for r in rows.select("item_id").distinct().collect()}
+    for user, obs in by_user.items():
+        y = np.array([items[i] for i, _ in obs])
+        r = np.array([v for _, v in obs])
+        lhs = (y.T @ y + 0.01 * len(obs) * np.eye(6)) @ users[user]
+        assert np.linalg.norm(lhs - y.T @ r) <= 1e-6 * max(1.0, np.linalg.norm(y.T @ r)), user
+
+
+def test_rank_one_matrix_is_recovered(spark):
+    # rating = user_id * item_id for ids 1..3: an exact rank-1 matrix.
+    rows = spark.createDataFrame(
+        [(u, i, float(u * i)) for u in (1, 2, 3) for i in (1, 2, 3)], "user_id int, item_id int, rating double"
+    )
+    factors = als.fit(rows, als.Params(1, 0.01, 10), solver=als.AGGREGATE)
+    error = scoring.predict(rows, factors.users, factors.items).agg(scoring.rmse()).first()[0]
+    assert error < 0.05
+
+
+def test_held_out_error_is_close_to_block_solver(spark, small_dir):
+    split = hash_split(valid_ratings(Tables(spark, small_dir).ratings()))
+    train = split.where(F.col("split") == TRAINING)
+    valid = split.where(F.col("split") == VALIDATION)
+    errors = {}
+    for solver in (als.MLLIB, als.AGGREGATE):
+        f = als.fit(train, als.Params(4, 0.09, 5), solver=solver)
+        errors[solver] = scoring.predict(valid, f.users, f.items).agg(scoring.rmse()).first()[0]
+    assert abs(errors[als.AGGREGATE] - errors[als.MLLIB]) < 0.1 * errors[als.MLLIB]
