@@ -61,3 +61,18 @@ def test_stream_takes_late_rows_and_ignores_replays(spark, empty_state):
     assert published == [[1], [], [2], [3], [], []]
     meta = {r["id"]: r["n_rows"] for r in store.metadata().collect()}
     assert meta == {1: 3, 2: 5, 3: 7}
+
+
+def test_stream_redoes_a_half_written_version(spark, empty_state):
+    store, history = empty_state
+    params = retrain.als.Params()
+    # A crashed epoch left version 1's history partition (with an extra row) and
+    # stray user factors, but no metadata row.
+    stray = spark.createDataFrame([(99, 9, 9, 1.0, 1)], "id long, user_id int, item_id int, rating double, ts long")
+    history.write(stray, 1)
+    stray_vectors = spark.createDataFrame([(9, [0.0] * 6)], "id int, features array<double>")
+    store._write_side(stray_vectors, "user", 1)
+    assert retrain.process_batch(arrivals(spark, [STEPS[0]]), store, history, params) == [1]
+    assert sorted(r["id"] for r in history.rows(up_to=1).collect()) == [1, 2, 3]
+    assert sorted(r["id"] for r in store.user_factors().collect()) == [1, 2]
+    assert [r["n_rows"] for r in store.metadata().collect()] == [3]

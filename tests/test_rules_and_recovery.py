@@ -189,3 +189,32 @@ def test_streams_ignore_batch_sizes(spark, small_dir):
     assert_same_rows(quarantine, small_dir, merge.STREAMING_QUARANTINE_SQL)
     progress.progress_stream(spark, stream, ratings, f"{run}/seen", f"{run}/progress", f"{run}/ck2")
     assert_same_rows(progress.read_progress(spark, f"{run}/progress"), small_dir, progress.STREAMING_MARK_PROGRESSION_SQL)
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from tastemill.sources.jdbc import read_ratings_jdbc
+
+    with pytest.raises(ValueError):
+        read_ratings_jdbc(spark, "jdbc:postgresql://nowhere/db", num_partitions=8)
+
+
+def test_retrain_stream_ignores_batch_sizes(spark, small_dir):
+    # Land the feed as files of four whole arrival days each, in day order; one file per batch.
+    feed = read_declared(spark, f"{small_dir}/rating_arrivals.parquet", ARRIVALS_SCHEMA)
+    landing = f"{new_run_dir(spark, 'test-landing')}/feed"
+    days = [r[0] for r in feed.select(F.to_date("arrived_at")).distinct().orderBy(1).collect()]
+    for k in range(0, len(days), 4):
+        feed.where(F.to_date("arrived_at").isin(days[k : k + 4])).coalesce(1).write.mode("append").parquet(landing)
+    from tastemill.plans.train import store_over
+    from tastemill.sources.tables import Tables
+    from tastemill.streaming import retrain
+    from tests.conftest import assert_same_rows
+
+    t = Tables(spark, small_dir)
+    run = new_run_dir(spark, "test-retrain")
+    store = store_over(spark, t, f"{run}/store")
+    history = HistoryTable(spark, f"{run}/history")
+    refresh.initialise_history(history, t.ratings(), store.last_version())
+    stream = spark.readStream.schema(ARRIVALS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    retrain.retrain_stream(stream, store, history, f"{run}/ck")
+    assert_same_rows(retrain.published_versions(store), small_dir, retrain.STREAMING_RETRAIN_SQL)
