@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,13 +30,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from the session: the directory given to ``SparkContext.setCheckpointDir``
-    or the ``spark.checkpoint.dir`` setting. Jobs never fall back to a
-    machine-local temporary folder, because executors on other hosts could not
-    see it.
+    or the ``spark.checkpoint.dir`` setting. Only a local-mode session without
+    either gets a temporary folder of its own; on a cluster the jobs refuse to
+    run, because executors on other hosts could not see a machine-local folder.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's machine is the whole cluster, so a folder of
+        # its own is shared by every executor thread; set it once for the session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "

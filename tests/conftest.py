@@ -61,7 +61,10 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_root() / "odd")
+    folder = data_root() / "odd"
+    if not folder.exists():
+        pytest.skip("no dirty copy of the tables (odd) beside the scale folders")
+    return str(folder)
 
 
 TABLES = ["ratings", "rating_arrivals", "models", "user_factors", "product_factors", "param_grid", "tuning_results"]
