@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tastemill.operators import feed as ops
 from tastemill.operators import ratings as ratings_ops
 from tastemill.plans.sql import FIRST_ARRIVALS, VALID_ARRIVALS, VALID_RATINGS
 from tastemill.session import new_run_dir
-from tastemill.sinks.model_store import read_or_empty
-from tastemill.sources.tables import Tables
-from pyspark.sql import types as T
+from tastemill.sources.tables import Tables, read_or_empty
 
 MERGED_SCHEMA = T.StructType(
     [

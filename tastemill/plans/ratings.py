@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemill.functions.hashing import TRAINING, VALIDATION
 from tastemill.functions.validity import is_valid_rating
 from tastemill.operators import ratings as ops
 from tastemill.operators import split as split_ops
 from tastemill.plans.sql import BUCKET, SPLIT, VALID, VALID_RATINGS
 from tastemill.session import new_run_dir
 from tastemill.sinks.tables import HistoryTable, write_quarantine
-from tastemill.sinks.model_store import read_or_empty
 from tastemill.sources.schemas import RATINGS_SCHEMA
-from tastemill.sources.tables import Tables
-from tastemill.functions.hashing import TRAINING, VALIDATION
+from tastemill.sources.tables import Tables, read_or_empty
 
 QUARANTINE_SCHEMA = T.StructType(RATINGS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 

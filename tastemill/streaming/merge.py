@@ -21,10 +21,9 @@ from tastemill.operators.feed import FEED, HISTORY
 from tastemill.plans.feed import MERGE_ARRIVALS_INTO_HISTORY_SQL, MERGED_SCHEMA
 from tastemill.plans.sql import FIRST_ARRIVALS, VALID
 from tastemill.session import new_run_dir
-from tastemill.sinks.model_store import read_or_empty
 from tastemill.sources.feed import arrivals_stream
 from tastemill.sources.schemas import ARRIVALS_SCHEMA
-from tastemill.sources.tables import Tables
+from tastemill.sources.tables import Tables, read_or_empty
 
 EPOCH = "epoch"
 MERGED_TABLE_SCHEMA = T.StructType(MERGED_SCHEMA.fields + [T.StructField(EPOCH, T.LongType())])

@@ -17,9 +17,8 @@ from tastemill.operators import feed as feed_ops
 from tastemill.operators import ratings as ratings_ops
 from tastemill.plans.feed import MARK_PROGRESSION_SQL
 from tastemill.session import new_run_dir
-from tastemill.sinks.model_store import read_or_empty
 from tastemill.sources.feed import arrivals_stream
-from tastemill.sources.tables import Tables
+from tastemill.sources.tables import Tables, read_or_empty
 
 EPOCH = "epoch"
 SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField(EPOCH, T.LongType())])

@@ -180,7 +180,7 @@ def test_streams_ignore_batch_sizes(spark, small_dir):
     merge.merge_stream(spark, stream, ratings, f"{run}/h", f"{run}/q", f"{run}/ck")
     merge.merge_stream(spark, stream, ratings, f"{run}/h", f"{run}/q", f"{run}/ck")  # restart: nothing new
     from tests.conftest import assert_same_rows
-    from tastemill.sinks.model_store import read_or_empty
+    from tastemill.sources.tables import read_or_empty
 
     history = read_or_empty(spark, f"{run}/h", merge.MERGED_TABLE_SCHEMA)
     assert history.select("epoch").distinct().count() == len(groups) + 1
