@@ -46,3 +46,10 @@ def test_held_out_error_is_close_to_block_solver(spark, small_dir):
         f = als.fit(train, als.Params(4, 0.09, 5), solver=solver)
         errors[solver] = scoring.predict(valid, f.users, f.items).agg(scoring.rmse()).first()[0]
     assert abs(errors[als.AGGREGATE] - errors[als.MLLIB]) < 0.1 * errors[als.MLLIB]
+
+
+def test_refresh_with_either_solver_publishes_the_same_counts(spark, small_dir):
+    from tastemill.plans import refresh
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(refresh.refresh_model(spark, small_dir, solver=als.AGGREGATE), small_dir, refresh.REFRESH_MODEL_SQL)
