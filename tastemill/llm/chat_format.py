@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tastemill.llm.components import saved
+
 TURN_START, TURN_END, NEW_LINE = "<|turn|>", "<|end|>", "<|newline|>"
 
 #: What common chat templates use as control strings, with any backslashes after the first character.
@@ -43,13 +45,13 @@ def _links(messages: DataFrame) -> list[DataFrame]:
     """
     parents = messages.select(F.col("tree").alias("t"), F.col("node").alias("up"))
     first = messages.join(parents, (F.col("tree") == F.col("t")) & (F.col("parent") == F.col("up")), "left")
-    levels = [first.select("tree", "node", "up", "score", F.lit(1).cast("long").alias("steps")).checkpoint()]
+    levels = [saved(first.select("tree", "node", "up", "score", F.lit(1).cast("long").alias("steps")))]
     most = levels[0].count().bit_length()
     while len(levels) <= most and not levels[-1].where("up IS NOT NULL").isEmpty():
         a, b = levels[-1].alias("a"), levels[-1].alias("b")
         further = a.join(b, (F.col("a.tree") == F.col("b.tree")) & (F.col("a.up") == F.col("b.node")), "left")
         total = lambda c: (F.col(f"a.{c}") + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-        levels.append(further.select("a.tree", "a.node", "b.up", total("score"), total("steps")).checkpoint())
+        levels.append(saved(further.select("a.tree", "a.node", "b.up", total("score"), total("steps"))))
     return [*levels[:-1], levels[-1].where("up IS NULL")]
 
 
@@ -69,7 +71,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     found = leaves.select("tree", F.col("node").alias("leaf"), "node", F.col("steps").alias("place"))
     for distance, level in enumerate(links):
         above = found.join(level.select("tree", "node", "up"), ["tree", "node"]).where("up IS NOT NULL")
-        found = found.unionByName(above.select("tree", "leaf", F.col("up").alias("node"), (F.col("place") - (1 << distance)).alias("place"))).checkpoint()
+        found = saved(found.unionByName(above.select("tree", "leaf", F.col("up").alias("node"), (F.col("place") - (1 << distance)).alias("place"))))
     return found.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select("tree", "leaf", "place", "role", "text")
 
 
@@ -121,7 +123,7 @@ def conversations_formatted(rows: DataFrame) -> DataFrame:
     under the loss) and formatted_chars.
     """
     # Written once: every join below reads the numbered messages again.
-    chats = format_paths(best_paths(conversation_messages(rows).checkpoint())).withColumn("formatted", formatted())
+    chats = format_paths(best_paths(saved(conversation_messages(rows)))).withColumn("formatted", formatted())
     learnt = F.array_join(F.transform(F.filter("parts", lambda part: part["loss"]), lambda part: unescape(part["text"])), "")
     chats = chats.withColumns({"turns": read_turns(F.col("formatted")), "learnt": learnt})
     return chats.select(
