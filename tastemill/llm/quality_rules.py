@@ -113,7 +113,11 @@ def assess(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
 
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose text passes all rules, with their columns unchanged."""
-    return assess(docs.withColumnRenamed("quality", "quality_given"), text).where("quality.kept").drop("quality").withColumnRenamed("quality_given", "quality")
+    judged = assess(docs.select(F.struct("*").alias("document"), F.col(text).alias("text")))
+    # Spark moves a filter below the columns that it reads by copying their expressions, which would multiply the
+    # ratios beyond measure; it leaves the filter in place if that also reads a number given to the row.
+    numbered = judged.withColumn("number", F.monotonically_increasing_id())
+    return numbered.where(F.col("quality.kept") & (F.col("number") >= 0)).select("document.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
