@@ -92,11 +92,12 @@ class Factors:
 
 
 def default_blocks(df: DataFrame) -> int:
-    """Block count for users and items: the cluster's default parallelism.
+    """Block count for users and items: the session's ``spark.sql.shuffle.partitions``.
 
-    Fixed per cluster, so a rerun with the same layout repeats the factors.
+    It doesn't depend on how many executors are there yet, so a rerun with the
+    same setting repeats the factors.
     """
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fit(

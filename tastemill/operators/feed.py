@@ -60,19 +60,6 @@ def rerated_pairs(rows: DataFrame) -> DataFrame:
     return per_pair.where(F.col("n_ratings") > 1)
 
 
-def merge_by_id(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert feed rows into history by id: an id already in history keeps its history row.
-
-    Both inputs hold one row per id. The anti-join is the only shuffle of the
-    history; rerunning with the same feed adds nothing.
-    """
-    cols = ["id", "user_id", "item_id", "rating", "ts"]
-    new = feed.select(*cols).join(history.select("id"), "id", "left_anti")
-    return history.select(*cols, F.lit(HISTORY).alias("source")).unionByName(
-        new.select(*cols, F.lit(FEED).alias("source"))
-    )
-
-
 def mark_progression(seen: DataFrame, arrivals: DataFrame, mark) -> DataFrame:
     """Per UTC day of arrival: rows, ids new to the service, late new ids and the mark after.
 

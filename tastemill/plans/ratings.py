@@ -45,8 +45,8 @@ def profile(ratings: DataFrame) -> DataFrame:
     )
     v = F.col("valid")
     return per_pair.agg(
-        F.sum("rows").cast("bigint").alias("n_rows"),
-        F.sum("ids").cast("bigint").alias("n_ids"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("ids"), F.lit(0)).cast("bigint").alias("n_ids"),
         F.coalesce(F.sum(F.when(v, F.col("ids"))), F.lit(0)).cast("bigint").alias("n_valid"),
         F.countDistinct(F.when(v, F.col("user_id"))).alias("n_users"),
         F.countDistinct(F.when(v, F.col("item_id"))).alias("n_items"),

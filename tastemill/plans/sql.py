@@ -65,6 +65,3 @@ fa AS (SELECT 'user' AS side, u.model_id, u.id, u.features FROM user_factors u
 clean_all AS (SELECT model_id, side, id, any_value(features) AS features FROM fa
               GROUP BY model_id, side, id HAVING count(*) = 1)
 """
-
-# Dot product of two DuckDB lists.
-DOT = "list_dot_product({a}, {b})"

@@ -16,6 +16,26 @@ from pyspark.sql import types as T
 from tastemill.sources.schemas import RATINGS_SCHEMA, SchemaMismatch, check_schema
 
 
+def within_bounds(df: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
+    """Rows with ``after < ts <= until`` in whole epoch seconds.
+
+    The raw column is compared, before any cast, so that a database evaluates
+    the bounds. SQL timestamps are rounded down to seconds later, so 100.5 s
+    counts as 100: not after 100, but until 100.
+    """
+    if isinstance(df.schema["ts"].dataType, (T.TimestampType, T.TimestampNTZType)):
+        if after is not None:
+            df = df.where(F.col("ts") >= F.timestamp_seconds(F.lit(after + 1)))
+        if until is not None:
+            df = df.where(F.col("ts") < F.timestamp_seconds(F.lit(until + 1)))
+        return df
+    if after is not None:
+        df = df.where(F.col("ts") > F.lit(after))
+    if until is not None:
+        df = df.where(F.col("ts") <= F.lit(until))
+    return df
+
+
 def read_ratings_jdbc(
     spark: SparkSession,
     url: str,
@@ -24,7 +44,7 @@ def read_ratings_jdbc(
     partition_column: str = "id",
     lower_bound: int | None = None,
     upper_bound: int | None = None,
-    num_partitions: int = 1,
+    num_partitions: int = 16,
     after: int | None = None,
     until: int | None = None,
 ) -> DataFrame:
@@ -45,16 +65,8 @@ def read_ratings_jdbc(
     missing = [f.name for f in RATINGS_SCHEMA.fields if f.name not in df.columns]
     if missing:
         raise SchemaMismatch(f"{url} {table}: missing columns {missing}")
-    # Bounds are applied to the raw column, before any cast, so the database evaluates them.
     is_timestamp = isinstance(df.schema["ts"].dataType, (T.TimestampType, T.TimestampNTZType))
-
-    def bound(seconds):
-        return F.timestamp_seconds(F.lit(seconds)) if is_timestamp else F.lit(seconds)
-
-    if after is not None:
-        df = df.where(F.col("ts") > bound(after))
-    if until is not None:
-        df = df.where(F.col("ts") <= bound(until))
+    df = within_bounds(df, after, until)
     ts = F.unix_seconds(F.col("ts")) if is_timestamp else F.col("ts")
     out = df.select(
         *[F.col(f.name).cast(f.dataType) for f in RATINGS_SCHEMA.fields if f.name != "ts"],

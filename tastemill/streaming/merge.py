@@ -19,7 +19,7 @@ from tastemill.operators import ratings as ratings_ops
 from tastemill.operators.ratings import not_in_history
 from tastemill.operators.feed import FEED, HISTORY
 from tastemill.plans.feed import MERGE_ARRIVALS_INTO_HISTORY_SQL, MERGED_SCHEMA
-from tastemill.plans.sql import FIRST_ARRIVALS, VALID
+from tastemill.plans.sql import VALID
 from tastemill.session import new_run_dir
 from tastemill.sources.feed import arrivals_stream
 from tastemill.sources.schemas import ARRIVALS_SCHEMA
@@ -55,16 +55,34 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, history_path:
         new = not_in_history(valid, history).withColumn("source", F.lit(FEED))
         _write_epoch(new.select(*MERGED_SCHEMA.fieldNames()), history_path, epoch)
 
-        # An id is quarantined only if no earlier epoch stored it in either table, so
-        # the first delivery of an id decides, whatever the micro-batch sizes.
-        quarantined = _before(read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA), epoch)
-        rejected = ratings_ops.with_rejection_reason(ratings_ops.earliest_delivery(batch))
-        fresh = not_in_history(not_in_history(rejected, quarantined), history)
-        _write_epoch(fresh.select(*[f.name for f in QUARANTINE_SCHEMA.fields[:-1]]), quarantine_path, epoch)
+        quarantine_batch(batch, epoch, quarantine_path)
     finally:
         batch.unpersist()
 
 
+def quarantine_batch(batch: DataFrame, epoch: int, quarantine_path: str) -> None:
+    """Write the earliest failing copy of each id of one micro-batch (idempotent per epoch)."""
+    rejected = ratings_ops.earliest_delivery(ratings_ops.with_rejection_reason(batch))
+    _write_epoch(rejected.select(*[f.name for f in QUARANTINE_SCHEMA.fields[:-1]]), quarantine_path, epoch)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every id with a failing copy once, at the earliest of them over all micro-batches."""
+    rows = read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).drop(EPOCH)
+    return ratings_ops.earliest_delivery(rows).select("id", "user_id", "item_id", "rating", "ts", "arrived_at", "reason")
+
+
+def quarantine_stream(feed: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Divert the failing rows of the feed; nothing but the feed is read."""
+    query = (
+        feed.writeStream.foreachBatch(lambda df, epoch: quarantine_batch(df, epoch, quarantine_path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    query.awaitTermination()
+
+
 def merge_stream(
     spark: SparkSession,
     feed: DataFrame,
@@ -104,11 +122,11 @@ def streaming_merge_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine after streaming the whole feed: each invalid id once, with its reason."""
-    _, quarantine = _run(spark, tables_dir)
-    return read_or_empty(spark, quarantine, QUARANTINE_SCHEMA).select(
-        "id", "user_id", "item_id", "rating", "ts", "arrived_at", "reason"
-    )
+    """The quarantine after streaming the whole feed: each id with an invalid copy once, with its reason."""
+    run = new_run_dir(spark, "streaming_quarantine")
+    feed = arrivals_stream(spark, Tables(spark, tables_dir).path("rating_arrivals"))
+    quarantine_stream(feed, f"{run}/quarantine", f"{run}/checkpoint")
+    return read_quarantine(spark, f"{run}/quarantine")
 
 
 STREAMING_MERGE_ARRIVALS_SQL = MERGE_ARRIVALS_INTO_HISTORY_SQL
@@ -119,6 +137,6 @@ SELECT id, user_id, item_id, rating, ts, arrived_at,
        WHEN rating IS NULL THEN 'null_rating'
        WHEN isnan(rating) THEN 'nan_rating'
        ELSE 'id_out_of_range' END AS reason
-FROM ({FIRST_ARRIVALS})
-WHERE NOT ({VALID}) AND id NOT IN (SELECT id FROM ratings)
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at) AS rn FROM rating_arrivals WHERE NOT ({VALID}))
+WHERE rn = 1
 """

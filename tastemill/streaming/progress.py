@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemill.functions.time import epoch_day
 from tastemill.operators import feed as feed_ops
 from tastemill.operators import ratings as ratings_ops
 from tastemill.plans.feed import MARK_PROGRESSION_SQL
@@ -53,7 +54,9 @@ def progress_batch(
         seen_feed = read_or_empty(spark, seen_path, SEEN_SCHEMA).where(F.col(EPOCH) < F.lit(epoch)).select("id")
         seen = history_ids.select("id").unionByName(seen_feed)
         earlier = read_or_empty(spark, progress_path, PROGRESS_SCHEMA).where(F.col(EPOCH) < F.lit(epoch))
-        last = earlier.agg(F.max("mark_after")).first()[0]
+        # A day may be split over micro-batches: each part counts against the mark of the days before it.
+        first_day = batch.agg(F.min(epoch_day("arrived_at"))).first()[0]
+        last = earlier.where(F.col("batch_day") < F.lit(first_day)).agg(F.max("mark_after")).first()[0]
         marks = [m for m in (start_mark, last) if m is not None]
         mark = max(marks) if marks else None
         _write_epoch(feed_ops.mark_progression(seen, batch, mark), progress_path, epoch)
