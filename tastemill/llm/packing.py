@@ -14,6 +14,7 @@ their keys, so a partition that is computed again gives the same sequences.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,6 +34,9 @@ END_OF_TEXT = 1
 #: Short words whose ids are kept for reuse; starts anew when full.
 KEPT_WORDS, KEPT_WORD_CHARS = 800_000, 40
 
+#: Signs that often end a word, and the marks that combine with the letter before them.
+SIGNS, ACCENTS = {".", ","}, re.compile("[\u0300-\u036f]")
+
 
 class WordEncoder:
     """Ids of whole texts by a tokenizer that drops white space and never merges across it.
@@ -51,20 +55,31 @@ class WordEncoder:
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
         known = self.known
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        split = [self.lowered(text).replace("\n", " ").split(" ") for text in texts]
+        new = {word for words in split for word in words if word not in known}
+        # A sign at the end of letters is encoded on its own, so a word is needed once with and without it.
+        ended = {word for word in new if word[-1:] in SIGNS and word[-2:-1].isalpha()}
+        whole = list({word[:-1] for word in ended}.union(new - ended, SIGNS) - known.keys())
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             known[word] = array("I", found.ids).tobytes()
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1]]
         encoded = [b"".join([known[word] for word in words]) for words in split]
-        for word in new:
+        for word in new.union(whole):
             if len(word) > KEPT_WORD_CHARS:
                 del known[word]
         return encoded
 
+    @staticmethod
+    def lowered(text: str) -> str:
+        """A-Z as a-z, which the tokenizer does as well; not where an accent follows, since it joins that first."""
+        return text if ACCENTS.search(text) else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for each Python worker, kept between its tasks."""
+    """One encoder for each Python worker, kept between its tasks; a task has one core, so it starts no threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_json)
 
 
