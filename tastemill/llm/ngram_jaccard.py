@@ -35,7 +35,7 @@ from tastemill.llm.shingles import mix, shingle_set, word_hashes
 WIDTH, SIMILARITY = 3, 0.9
 
 #: Documents that one task compares with each other, and pivots that divide a larger region.
-REGION_DOCUMENTS, PIVOTS = 1500, 8
+REGION_DOCUMENTS, PIVOTS = 3000, 8
 
 
 def _shingles(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -177,7 +177,7 @@ def _join_small(regions: DataFrame, similarity: float) -> DataFrame:
 
 
 def _divide(regions: DataFrame, similarity: float) -> DataFrame:
-    """Divide regions by their pivots; documents within the window of another region are copied to it."""
+    """The parts of each region (parent, region, doc_id) by its pivots; a document is also in those within its window."""
     first = Window.partitionBy("region").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = regions.select("region", "doc_id").withColumn("n", F.row_number().over(first)).where(F.col("n") <= PIVOTS).drop("n")
     pivots = regions.join(chosen, ["region", "doc_id"]).groupBy("region").agg(F.sort_array(F.collect_list(F.struct("doc_id", "shingles"))).alias("pivots"))
@@ -190,9 +190,9 @@ def _divide(regions: DataFrame, similarity: float) -> DataFrame:
                 distances = _distances(sets, [np.frombuffer(x["shingles"], np.uint64) for x in part["pivots"].iat[0]])
                 rows, near = np.nonzero(distances <= distances.min(axis=1, keepdims=True) + window)
                 child = mix(np.uint64(region % 2**64) + near.astype(np.uint64) + np.uint64(1)).view(np.int64)
-                yield part.iloc[rows][["doc_id", "shingles"]].assign(parent=region, region=child)[["region", "parent", "doc_id", "shingles"]]
+                yield pd.DataFrame({"parent": region, "region": child, "doc_id": part["doc_id"].to_numpy()[rows]})
 
-    return regions.join(pivots, "region").mapInPandas(assign, "region long, parent long, doc_id long, shingles binary")
+    return regions.join(pivots, "region").mapInPandas(assign, "parent long, region long, doc_id long")
 
 
 def _tiles(regions: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -220,7 +220,10 @@ def _links(regions: DataFrame, similarity: float) -> DataFrame:
         parts = divided.groupBy("parent", "region").agg(F.count("*").alias("part")).groupBy("parent").agg(F.max("part").alias("part"))
         stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where(F.col("part") > 0.7 * F.col("size")).select(F.col("parent").alias("region"), "size"))
         links = links.union(_join_small(_tiles(regions, stuck), similarity))
-        regions = divided.join(stuck.select(F.col("region").alias("parent")), "parent", "left_anti").select("region", "doc_id", "shingles")
+        parts = divided.join(stuck.select(F.col("region").alias("parent")), "parent", "left_anti")
+        if parts.isEmpty():
+            return links
+        regions = saved(parts.join(regions.withColumnRenamed("region", "parent"), ["parent", "doc_id"]).select("region", "doc_id", "shingles"))
 
 
 def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, similarity: float = SIMILARITY) -> DataFrame:
