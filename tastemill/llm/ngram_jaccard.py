@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -47,9 +48,10 @@ class Cut:
     """Signatures of sets such that any two with the wanted similarity share one, unless they are equal.
 
     Sets are compared at levels by the size of the larger one. At a level where
-    two similar sets can differ in at most d elements, the hash range has d + 2
-    parts, so at least two parts agree; if one of these can be empty, sets with
-    that many empty parts also share a signature of their own.
+    two similar sets can differ in at most d elements, the hash range has d + s
+    parts, so at least s parts agree. These could all be empty, so sets with s
+    empty parts share a signature of their own; s is chosen so that this hardly
+    ever happens to sets of this size.
     """
 
     def __init__(self, similarity: float):
@@ -61,15 +63,26 @@ class Cut:
         differences = math.floor(2 * largest * (1 - self.similarity) / (1 + self.similarity) + 1e-9)
         if differences == 0:
             return shingles[:0]
-        parts = differences + 2
+        spare = self.spare_parts(differences, self.similarity * sizes_first)
+        parts = differences + spare
         place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         level = np.uint64(sizes_first) << np.uint64(32)
         found = mix(np.add.reduceat(mix(shingles), starts) ^ mix(place[starts] + level))
-        if parts - len(starts) >= 2:
+        if parts - len(starts) >= spare:
             found = np.append(found, mix(np.array([level], np.uint64)))
         return found
 
+    @staticmethod
+    @lru_cache(maxsize=None)
+    def spare_parts(differences: int, least_size: float) -> int:
+        """Six standard deviations more parts than stay empty on average; 2 for sets too small for that."""
+        for spare in range(2, differences + 9):
+            empty = (differences + spare) * math.exp(-least_size / (differences + spare))
+            if spare >= 1 + empty + 6 * math.sqrt(empty):
+                return spare
+        return 2
+
     @staticmethod
     def next_level(first: int) -> int:
         return max(first + 1, first * 3 // 2)
