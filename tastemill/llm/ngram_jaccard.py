@@ -12,6 +12,8 @@ tell them apart. An exact cut therefore comes first: the range of n-gram hashes
 is divided into more parts than two similar sets can have differences, so that
 similar sets must agree on a whole part. Documents that agree on none with
 anyone are done; the others fall into the regions that the pivots start from.
+Regions that pivots can't divide are mostly held together by common passages;
+there, documents are grouped anew by their rarest n-grams.
 
 Equal sets count as one throughout, so copies cost nothing, and links serve to
 find connected groups, not lists of all pairs.
@@ -47,54 +49,66 @@ def _shingles(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
 class Cut:
     """Signatures of sets such that any two with the wanted similarity share one, unless they are equal.
 
-    Sets are compared at levels by the size of the larger one. At a level where
-    two similar sets can differ in at most d elements, the hash range has d + s
-    parts, so at least s parts agree. These could all be empty, so sets with s
-    empty parts share a signature of their own; s is chosen so that this hardly
-    ever happens to sets of this size.
+    A pair is compared at the level of its larger set, which is at home there;
+    the smaller one may be a visitor. At a level where two similar sets can
+    differ in at most d elements, the hash range has d + s parts, so at least s
+    parts agree. These could all be empty, so sets with s empty parts share a
+    signature of their own; s is chosen so that this hardly ever happens to sets
+    at home. Where sets are too small for that, the elements with the smallest
+    hashes serve instead: similar sets share one of these too.
+
+    The lowest bit of a signature tells whether the set is at home. Visitors
+    alone need no comparison.
     """
 
+    #: How much larger the sets of the next level are.
+    STEP = 1.25
+
     def __init__(self, similarity: float):
         self.similarity = similarity
 
-    def signatures(self, sizes_first: int, shingles: np.ndarray) -> np.ndarray:
+    def signatures(self, sizes_first: int, shingles: np.ndarray, at_home: bool) -> np.ndarray:
         """The signatures at the level that starts with sets of ``sizes_first`` elements."""
-        largest = self.next_level(sizes_first) - 1
-        differences = math.floor(2 * largest * (1 - self.similarity) / (1 + self.similarity) + 1e-9)
+        differences = math.floor(2 * (self.next_level(sizes_first) - 1) * (1 - self.similarity) / (1 + self.similarity) + 1e-9)
         if differences == 0:
             return shingles[:0]
-        spare = self.spare_parts(differences, self.similarity * sizes_first)
-        parts = differences + spare
-        place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+        spare = self.spare_parts(differences, sizes_first)
         level = np.uint64(sizes_first) << np.uint64(32)
-        found = mix(np.add.reduceat(mix(shingles), starts) ^ mix(place[starts] + level))
-        if parts - len(starts) >= spare:
-            found = np.append(found, mix(np.array([level], np.uint64)))
-        return found
+        if spare == 0:
+            least = math.ceil(self.similarity * len(shingles) - 1e-9)
+            found = mix(shingles[: len(shingles) - least + 1] ^ mix(np.array([level], np.uint64)))
+        else:
+            parts = differences + spare
+            place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            found = mix(np.add.reduceat(mix(shingles), starts) ^ mix(place[starts] + level))
+            if parts - len(starts) >= spare:
+                found = np.append(found, mix(np.array([level], np.uint64)))
+        return found & ~np.uint64(1) | np.uint64(at_home)
 
     @staticmethod
     @lru_cache(maxsize=None)
-    def spare_parts(differences: int, least_size: float) -> int:
-        """Six standard deviations more parts than stay empty on average; 2 for sets too small for that."""
-        for spare in range(2, differences + 9):
-            empty = (differences + spare) * math.exp(-least_size / (differences + spare))
-            if spare >= 1 + empty + 6 * math.sqrt(empty):
+    def spare_parts(differences: int, least_size: int) -> int:
+        """Five standard deviations more parts than stay empty on average; 0 for sets too small for that."""
+        for spare in range(1, differences + 12):
+            load = least_size / (differences + spare)
+            empty = (differences + spare) * math.exp(-load)
+            if spare >= 1 + empty + 5 * math.sqrt(empty * max(0.0, 1 - (1 + load) * math.exp(-load))):
                 return spare
-        return 2
+        return 0
 
-    @staticmethod
-    def next_level(first: int) -> int:
-        return max(first + 1, first * 3 // 2)
+    def next_level(self, first: int) -> int:
+        return max(first + 1, int(first * self.STEP))
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         size, first = len(shingles), 1
         while (following := self.next_level(first)) <= size:
             first = following
-        found = self.signatures(first, shingles)
-        if size >= self.similarity * following:  # a similar set can be large enough for the next level
-            found = np.concatenate([found, self.signatures(following, shingles)])
-        return found
+        found = [self.signatures(first, shingles, True)]
+        while size >= self.similarity * following - 1e-9:  # a similar set can be large enough for this level
+            found.append(self.signatures(following, shingles, False))
+            following = self.next_level(following)
+        return np.concatenate(found)
 
 
 def _sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -208,9 +222,37 @@ def _divide(regions: DataFrame, similarity: float) -> DataFrame:
     return regions.join(pivots, "region").mapInPandas(assign, "parent long, region long, doc_id long")
 
 
+def _by_rare_shingles(regions: DataFrame, similarity: float) -> DataFrame:
+    """New regions (region, doc_id, shingles) of documents that share one of their rarest n-grams.
+
+    With its n-grams in order of their frequency within the region, a document
+    shares one of the first ones with every similar document; only the last ones,
+    fewer than similarity asks for, can be common passages. N-grams of a single
+    document come first and link nothing, so most documents end here.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column(2).to_pylist()
+            ends = np.cumsum([0, *(len(x) // 8 for x in sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(sets), np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(ends)), lists], names=["region", "doc_id", "size", "all"])
+
+    every = regions.select("region", "doc_id", "shingles").mapInArrow(listed, "region long, doc_id long, size int, all array<long>").select("region", "doc_id", "size", F.explode("all").alias("shingle"))
+    shared = every.join(every.groupBy("region", "shingle").agg(F.count("*").alias("n")).where("n > 1"), ["region", "shingle"])
+    ordered = shared.groupBy("region", "doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    first = (F.size("shared") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
+    rare = saved(ordered.where(first > 0).select("region", "doc_id", F.explode(F.slice("shared", F.lit(1), first).shingle).alias("shingle")))
+    least = rare.groupBy("region", "shingle").agg(F.min("doc_id").alias("a"))
+    found = components(rare.join(least, ["region", "shingle"]).select("a", F.col("doc_id").alias("b")))
+    members = found.union(found.select("component", "component").distinct()).toDF("doc_id", "region")
+    return members.join(regions.select("doc_id", "shingles").dropDuplicates(["doc_id"]), "doc_id").select("region", "doc_id", "shingles")
+
+
 def _tiles(regions: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Cover a region that pivots can't divide by blocks, so that any two of its documents meet in one."""
-    counted = regions.join(sizes, "region").withColumn("tiles", F.ceil(F.col("size") * 2 / REGION_DOCUMENTS))
+    """Cover a region that nothing divides by blocks, so that any two of its documents meet in one."""
+    tiles = F.when(F.col("size") <= REGION_DOCUMENTS, 1).otherwise(F.ceil(F.col("size") * 2 / REGION_DOCUMENTS))
+    counted = regions.join(sizes, "region").withColumn("tiles", tiles)
     tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda x: F.xxhash64("region", F.least(x, "tile"), F.greatest(x, "tile")))
     return counted.withColumn("tile", tile).select(F.explode(others).alias("region"), "doc_id", "shingles")
@@ -229,10 +271,12 @@ def _links(regions: DataFrame, similarity: float) -> DataFrame:
         if large.isEmpty():
             return links
         divided = saved(_divide(regions.join(large, "region", "left_semi"), similarity))
-        # Where a part keeps nearly all of its region, the documents are too close together for pivots.
+        # Where a part keeps nearly all of its region, the documents are too close together or too far apart for pivots.
         parts = divided.groupBy("parent", "region").agg(F.count("*").alias("part")).groupBy("parent").agg(F.max("part").alias("part"))
-        stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where(F.col("part") > 0.7 * F.col("size")).select(F.col("parent").alias("region"), "size"))
-        links = links.union(_join_small(_tiles(regions, stuck), similarity))
+        stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where(F.col("part") > 0.7 * F.col("size")).select(F.col("parent").alias("region")))
+        if not stuck.isEmpty():
+            rest = saved(_by_rare_shingles(regions.join(stuck, "region", "left_semi"), similarity))
+            links = links.union(_join_small(_tiles(rest, rest.groupBy("region").agg(F.count("*").alias("size"))), similarity))
         parts = divided.join(stuck.select(F.col("region").alias("parent")), "parent", "left_anti")
         if parts.isEmpty():
             return links
@@ -252,10 +296,11 @@ def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, simi
     sketches = saved(_sketches(docs, width, similarity))
     sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
-    # Sets that agree on a signature are neighbours when ordered by digest; the chain connects them all.
-    order = Window.partitionBy("signature").orderBy("digest")
+    # Sets that agree on a signature are neighbours in this order; the chain connects them all, from one at home on.
+    order = Window.partitionBy(F.expr("signature >> 1")).orderBy(F.expr("signature & 1").desc(), "digest")
     signed = sketches.select("digest", F.explode("signatures").alias("signature"))
-    near = signed.withColumn("before", F.lag("digest").over(order)).where("before <> digest").select(F.col("before").alias("a"), F.col("digest").alias("b"))
+    chained = signed.select("digest", F.lag("digest").over(order).alias("before"), F.first("signature").over(order).alias("first"))
+    near = chained.where("before <> digest and first & 1 = 1").select(F.col("before").alias("a"), F.col("digest").alias("b"))
     found = components(near)
     regions = found.union(found.select("component", "component").distinct()).toDF("digest", "region")
     chosen = saved(regions.join(sets, "digest").select(F.col("first").alias("doc_id"), "region"))
