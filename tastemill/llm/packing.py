@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -34,8 +35,8 @@ END_OF_TEXT = 1
 #: Short words whose ids are kept for reuse; starts anew when full.
 KEPT_WORDS, KEPT_WORD_CHARS = 800_000, 40
 
-#: Signs that often end a word, and the marks that combine with the letter before them.
-SIGNS, ACCENTS = {".", ","}, re.compile("[\u0300-\u036f]")
+#: Signs that may end a word (an apostrophe can belong to it), and the marks that combine with the letter before them.
+SIGNS, ACCENTS = string.punctuation.replace("'", ""), re.compile("[\u0300-\u036f]")
 
 
 class WordEncoder:
@@ -56,14 +57,14 @@ class WordEncoder:
             self.known.clear()
         known = self.known
         split = [self.lowered(text).replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words if word not in known}
-        # A sign at the end of letters is encoded on its own, so a word is needed once with and without it.
-        ended = {word for word in new if word[-1:] in SIGNS and word[-2:-1].isalpha()}
-        whole = list({word[:-1] for word in ended}.union(new - ended, SIGNS) - known.keys())
+        new = set().union(*split) - known.keys()
+        # Signs after the last letter are encoded on their own, so a word is needed once, whatever follows it.
+        ended = {word: stem for word in new if (stem := word.rstrip(SIGNS)) != word and stem[-1:].isalpha()}
+        whole = list((new - ended.keys()).union(ended.values(), {word[len(stem) :] for word, stem in ended.items()}) - known.keys())
         for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             known[word] = array("I", found.ids).tobytes()
-        for word in ended:
-            known[word] = known[word[:-1]] + known[word[-1]]
+        for word, stem in ended.items():
+            known[word] = known[stem] + known[word[len(stem) :]]
         encoded = [b"".join([known[word] for word in words]) for words in split]
         for word in new.union(whole):
             if len(word) > KEPT_WORD_CHARS:
