@@ -271,9 +271,9 @@ def _links(regions: DataFrame, similarity: float) -> DataFrame:
         if large.isEmpty():
             return links
         divided = saved(_divide(regions.join(large, "region", "left_semi"), similarity))
-        # Where a part keeps nearly all of its region, the documents are too close together or too far apart for pivots.
-        parts = divided.groupBy("parent", "region").agg(F.count("*").alias("part")).groupBy("parent").agg(F.max("part").alias("part"))
-        stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where(F.col("part") > 0.7 * F.col("size")).select(F.col("parent").alias("region")))
+        # Where a part keeps nearly all of its region, or most documents are copied, they are too close together or too far apart for pivots.
+        parts = divided.groupBy("parent", "region").agg(F.count("*").alias("part")).groupBy("parent").agg(F.max("part").alias("part"), F.sum("part").alias("copies"))
+        stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where((F.col("part") > 0.7 * F.col("size")) | (F.col("copies") > 2 * F.col("size"))).select(F.col("parent").alias("region")))
         if not stuck.isEmpty():
             rest = saved(_by_rare_shingles(regions.join(stuck, "region", "left_semi"), similarity))
             links = links.union(_join_small(_tiles(rest, rest.groupBy("region").agg(F.count("*").alias("size"))), similarity))
@@ -296,11 +296,11 @@ def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, simi
     sketches = saved(_sketches(docs, width, similarity))
     sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
-    # Sets that agree on a signature are neighbours in this order; the chain connects them all, from one at home on.
+    # Each set is linked to the first one with the same signature, if that one is at home.
     order = Window.partitionBy(F.expr("signature >> 1")).orderBy(F.expr("signature & 1").desc(), "digest")
     signed = sketches.select("digest", F.explode("signatures").alias("signature"))
-    chained = signed.select("digest", F.lag("digest").over(order).alias("before"), F.first("signature").over(order).alias("first"))
-    near = chained.where("before <> digest and first & 1 = 1").select(F.col("before").alias("a"), F.col("digest").alias("b"))
+    first = signed.select("digest", F.first(F.struct("digest", "signature")).over(order).alias("first"))
+    near = first.where("first.digest <> digest and first.signature & 1 = 1").select(F.col("first.digest").alias("a"), F.col("digest").alias("b"))
     found = components(near)
     regions = found.union(found.select("component", "component").distinct()).toDF("digest", "region")
     chosen = saved(regions.join(sets, "digest").select(F.col("first").alias("doc_id"), "region"))
