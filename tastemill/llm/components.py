@@ -8,10 +8,25 @@ from pyspark.sql import functions as F
 from tastemill.session import shared_root
 
 
+#: Spark's setting that deletes the shuffle files of a query when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder, where lost executors can't take it away."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder, where lost executors can't take it away.
+
+    The shuffles on the way there are deleted at once. Otherwise those of all
+    rounds of an iteration would stay on the executors' disks until the driver
+    happens to collect garbage.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # a query of its own, whose shuffles nothing else reads
+    finally:
+        spark.conf.set(CLEANUP, before)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
