@@ -56,13 +56,24 @@ def latest_per_id(models: DataFrame) -> DataFrame:
 
 def current_version(models: DataFrame, factors: DataFrame) -> DataFrame:
     """The newest complete metadata row (greatest id, then latest created); no row if none."""
-    return complete_versions(models, factors).orderBy(F.col("id").desc(), F.col("created").desc()).limit(1)
+    version = F.lit(default_version(models, factors)).cast("int")
+    newest = complete_versions(models.where(F.col("id") == version), factors.where(F.col("model_id") == version))
+    return newest.orderBy(F.col("created").desc()).limit(1)
 
 
 def default_version(models: DataFrame, factors: DataFrame):
-    """The greatest id with a complete metadata row, or None."""
-    row = complete_versions(models, factors).agg(F.max("id")).first()
-    return None if row is None else row[0]
+    """The greatest id with a complete metadata row, or None.
+
+    Goes through the metadata rows, one or a few per published version, from the
+    newest on and stops at the first with a vector of its rank on both sides, so
+    older versions' factors are never read.
+    """
+    named = models.where(F.col("id").isNotNull() & F.col("rank").isNotNull())
+    for row in named.select("id", "rank").distinct().orderBy(F.col("id").desc()).collect():
+        vectors = factors.where((F.col("model_id") == row["id"]) & (F.size("features") == row["rank"]))
+        if not any(vectors.where(F.col("side") == which).isEmpty() for which in (USER, ITEM)):
+            return row["id"]
+    return None
 
 
 def resolve_factors(models: DataFrame, factors: DataFrame, version: int | None = None) -> DataFrame:
@@ -90,31 +101,28 @@ def complete_version_ranks(models: DataFrame, factors: DataFrame) -> list[tuple[
     return sorted((r["id"], r["rank"]) for r in rows)
 
 
+def published_ranks(models: DataFrame, factors: DataFrame) -> list[tuple[int, int]]:
+    """(id, rank) of every id with a complete metadata row; the rank is that of its latest row, as in ``resolve_factors``."""
+    complete = complete_versions(models, factors).select("id")
+    return sorted((r["id"], r["rank"]) for r in latest_per_id(models).join(complete, "id", "left_semi").collect())
+
+
 def versions_frame(spark, versions: list[tuple[int, int]]) -> DataFrame:
     """A small (model_id, rank) table of the given versions."""
     return spark.createDataFrame(versions, "model_id int, rank int")
 
 
-def matching_vectors(factors: DataFrame, versions: DataFrame, ids: list[int]) -> DataFrame:
-    """Factor rows of the given versions whose length equals that version's rank."""
-    scoped = factors.where(F.col("model_id").isin(ids)) if ids else factors.limit(0)
-    return scoped.join(F.broadcast(versions), "model_id").where(F.size("features") == F.col("rank"))
-
-
-def resolve_all(models: DataFrame, factors: DataFrame, versions: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Clean factor rows, as in ``resolve_factors``, of every complete version at once.
+def resolve_all(factors: DataFrame, versions: list[tuple[int, int]]) -> DataFrame:
+    """Clean factor rows, as in ``resolve_factors``, of all given versions (id, rank) at once.
 
     Columns: model_id, rank, side, id, features.
     """
-    if versions is None:
-        versions = complete_version_ranks(models, factors)
     frame = versions_frame(factors.sparkSession, versions)
     return _clean(factors.where(F.col("model_id").isin([v for v, _ in versions])), frame, keep_rank=True)
 
 
 def _clean(factors: DataFrame, ranks: DataFrame, keep_rank: bool = False) -> DataFrame:
-    # ranks is one row per version: a small side, broadcast before the per-id aggregation.
-    matching = factors.join(F.broadcast(ranks), "model_id").where(F.size("features") == F.col("rank"))
+    matching = factors.join(ranks, "model_id").where(F.size("features") == F.col("rank"))
     per_id = matching.groupBy("model_id", "side", "id").agg(
         F.min("features").alias("lo"), F.max("features").alias("hi"), F.first("rank").alias("rank")
     )

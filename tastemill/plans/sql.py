@@ -54,9 +54,8 @@ cu AS (SELECT id, features FROM clean WHERE side = 'user'),
 ci AS (SELECT id, features FROM clean WHERE side = 'item')
 """
 
-# CTEs: every complete version (latest complete row per id) and its clean factor rows.
-RESOLVED_ALL = f"""
-cv AS (SELECT id, arg_max(rank, created) AS rank FROM ({COMPLETE}) GROUP BY id),
+# CTEs: the clean factor rows of all versions in cv (id, rank).
+CLEAN_ALL = """
 fa AS (SELECT 'user' AS side, u.model_id, u.id, u.features FROM user_factors u
          JOIN cv ON u.model_id = cv.id AND len(u.features) = cv.rank
        UNION
