@@ -1,21 +1,18 @@
 """Removal of passages that documents share, line by line.
 
-Lines that occur in more than one document lead each document to the earliest
-holders of its lines. The two are aligned by patience diff: common lines that
-keep their order in both form blocks, and a block with enough words is deleted
-from the later document. The first document that holds a passage keeps it, so
-nothing disappears from the corpus.
-
-Only hashes of lines are compared. A line that comes up several times in a
-document counts as its first, second, ... occurrence, so that every entry is
-unique and can anchor the alignment. A line shared by very many documents gives
-each of them one partner, not pairs among them all.
+A passage is a run of lines with enough words, blank lines aside. Where an
+earlier document holds the same run, wherever it stands there, its lines are
+deleted from the later document. The first document that holds a passage keeps
+it, so nothing disappears from the corpus.
+
+Runs are compared by hashes, and only the shortest ones: from each line on, and
+up to each line, as few lines as reach the least number of words. Every longer
+run is covered by such runs of its own, so a document has at most two hashes for
+each line, and no two documents have to be compared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,88 +24,67 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.components import saved
 
-#: Shorter common blocks, such as headings and greetings, stay.
+#: Shorter common runs, such as headings and greetings, stay.
 LEAST_WORDS = 30
 
 
-def _line_keys(text: str) -> tuple[list[int], list[int], list[int]]:
-    """For each line that isn't blank: its number, its hash with its occurrence, and its words."""
-    numbers, keys, words = [], [], []
-    seen: Counter[int] = Counter()
+def shortest_runs(words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """First and last place of the shortest runs with enough words that start or end at each line."""
+    runs, first, total = [], 0, 0
+    for last, count in enumerate(words):
+        total += count
+        if first and total < least_words:
+            runs.append((first - 1, last))
+        while first <= last and total >= least_words:
+            runs.append((first, last))
+            total -= words[first]
+            first += 1
+    return runs
+
+
+def _text_runs(text: str, least_words: int) -> tuple[list[int], list[int], list[int], list[int]]:
+    """The numbers of the lines that aren't blank, and for each run of them its hash and its first and last place."""
+    numbers, hashes, words = [], [], []
     for number, line in enumerate(text.split("\n")):
         if count := len(line.split()):
-            key = xxhash.xxh3_64_intdigest(line.strip().encode("utf-8", "surrogatepass"))
             numbers.append(number)
-            keys.append(xxhash.xxh3_64_intdigest(key.to_bytes(8, "little"), seed=seen[key]) - (1 << 63))
+            hashes.append(xxhash.xxh3_64_digest(line.strip().encode("utf-8", "surrogatepass")))
             words.append(count)
-            seen[key] += 1
-    return numbers, keys, words
+    runs, whole = shortest_runs(words, least_words), b"".join(hashes)
+    keys = [xxhash.xxh3_64_intdigest(whole[8 * first : 8 * last + 8]) - (1 << 63) for first, last in runs]
+    return numbers, keys, [first for first, _ in runs], [last for _, last in runs]
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _runs(docs: DataFrame, least_words: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_line_keys(text or "") for text in batch.column(1).to_pylist()]
-            columns = [pa.array([row[at] for row in found], pa.list_(kind)) for at, kind in enumerate((pa.int32(), pa.int64(), pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "numbers", "keys", "words"])
-
-    return docs.mapInArrow(split, "doc_id long, numbers array<int>, keys array<long>, words array<int>")
-
-
-def aligned(earlier: np.ndarray, later: np.ndarray) -> list[tuple[int, int]]:
-    """The longest run of common entries that keep their order, as pairs of places; entries are unique on each side."""
-    _, at_earlier, at_later = np.intersect1d(earlier, later, assume_unique=True, return_indices=True)
-    order = np.argsort(at_later)
-    a, b = at_earlier[order].tolist(), at_later[order].tolist()
-    tops: list[int] = []  # the smallest last place of a run, by its length
-    owners: list[int] = []
-    before = []
-    for i, place in enumerate(a):
-        length = bisect_left(tops, place)
-        before.append(owners[length - 1] if length else -1)
-        tops[length : length + 1] = [place]
-        owners[length : length + 1] = [i]
-    pairs, i = [], owners[-1] if owners else -1
-    while i >= 0:
-        pairs.append((a[i], b[i]))
-        i = before[i]
-    return pairs[::-1]
-
-
-def common_blocks(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, least_words: int) -> list[int]:
-    """Places in ``later`` that belong to an aligned common block of at least ``least_words`` words."""
-    found: list[int] = []
-    block: list[int] = []
-    last = (-2, -2)
-    for a, b in [*aligned(earlier, later), (-9, -9)]:
-        if (a, b) != (last[0] + 1, last[1] + 1):
-            if words[block].sum() >= least_words:
-                found += block
-            block = []
-        block.append(b)
-        last = (a, b)
-    return found
+            found = [_text_runs(text or "", least_words) for text in batch.column(1).to_pylist()]
+            kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
+            columns = [pa.array([row[at] for row in found], pa.list_(kind)) for at, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "numbers", "keys", "firsts", "lasts"])
+
+    return docs.mapInArrow(split, "doc_id long, numbers array<int>, keys array<long>, firsts array<int>, lasts array<int>")
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """For each document with repeated passages, the numbers of the lines to delete (from 0): doc_id, removed."""
-    lines = saved(_lines(docs.select("doc_id", F.col(text).alias("text"))))
-    keys = lines.select("doc_id", F.explode("keys").alias("key"))
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
-    pairs = keys.join(first.select("key", "earlier"), "key").where("earlier < doc_id").select("doc_id", "earlier").distinct()
-    partners = lines.select(F.col("doc_id").alias("earlier"), F.col("keys").alias("earlier_keys"))
+    runs = saved(_runs(docs.select("doc_id", F.col(text).alias("text")), least_words))
+    keys = runs.select("doc_id", F.posexplode("keys").alias("run", "key"))
+    # Saved, so that a run that very many documents hold can be split among tasks in the join.
+    first = saved(keys.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").select("key", "earliest"))
+    repeated = keys.join(first, "key").where("earliest < doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("repeated"))
 
-    def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cover(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [
-                np.asarray(numbers)[common_blocks(np.asarray(earlier), np.asarray(later), np.asarray(words), least_words)]
-                for earlier, later, words, numbers in zip(frame["earlier_keys"], frame["keys"], frame["words"], frame["numbers"])
-            ]
-            result = pd.DataFrame({"doc_id": frame["doc_id"], "removed": found})
-            yield result[[len(x) > 0 for x in found]]
-
-    blocks = pairs.join(partners, "earlier").join(lines, "doc_id").mapInPandas(align, "doc_id long, removed array<int>")
-    return blocks.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
+            removed = []
+            for numbers, firsts, lasts, found in zip(frame["numbers"], frame["firsts"], frame["lasts"], frame["repeated"]):
+                steps = np.zeros(len(numbers) + 1, np.int64)
+                np.add.at(steps, firsts[found], 1)
+                np.add.at(steps, lasts[found] + 1, -1)
+                removed.append(numbers[steps.cumsum()[:-1] > 0])
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "removed": removed})
+
+    return repeated.join(runs.drop("keys"), "doc_id").mapInPandas(cover, "doc_id long, removed array<int>")
 
 
 def without_repeats(docs: DataFrame, text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:

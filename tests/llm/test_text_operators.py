@@ -175,6 +175,36 @@ def test_passages_stay_in_the_first_document(spark):
     assert {k: row["text"] for k, row in found.items()} == dict(rows) | {2: "c\n\nd", 5: ""}
 
 
+def test_no_passage_of_an_earlier_document_stays(spark):
+    # Lines made up for this test.
+    line = lambda name, words=26: " ".join(f"{name}{j}" for j in range(words))
+    a, b, c, d, short = line("a"), line("b"), line("c"), line("d"), line("s", 3)
+    rows = [
+        (1, [a]), (2, [b]), (3, ["x", a, b]), (4, ["y", a, b]),  # each line has an earlier holder without the passage
+        (5, [c, d, "z", d, a]), (6, [d, a, "u", c, d]),  # two passages in the other order
+        (7, [c, d, "v", c, d]), (8, [d, "t", c, d]),  # held twice, and after one of its lines
+        (9, [line("e", 40), short]), (10, ["w", line("e", 40), short]),  # a short last line
+    ]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    left = {k: row["text"].split("\n") for k, row in by_id(line_dedup.without_repeats(docs)).items()}
+    assert left == dict(rows) | {4: ["y"], 6: ["u"], 7: ["v"], 8: [d, "t"], 10: ["w"]}
+
+
+def test_removed_lines_equal_all_common_runs(spark):
+    rng = random.Random(11)
+    lines = [" ".join([f"l{i}"] * rng.choice([1, 2, 5, 9])) for i in range(6)] + [""]
+    texts = {i: [rng.choice(lines) for _ in range(rng.randint(0, 14))] for i in range(60)}
+    expected, held = {}, set()
+    for key, text in texts.items():
+        full = [i for i, line in enumerate(text) if line]
+        runs = [full[i:j] for i in range(len(full)) for j in range(i + 1, len(full) + 1)]
+        runs = {tuple(run): tuple(text[i] for i in run) for run in runs if sum(len(text[i].split()) for i in run) >= 10}
+        expected[key] = sorted({i for run, content in runs.items() if content in held for i in run})
+        held |= set(runs.values())
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in texts.items()], "doc_id long, text string").repartition(4)
+    assert {k: row["removed"] for k, row in by_id(line_dedup.without_repeats(docs, least_words=10)).items()} == expected
+
+
 def test_linked_vectors_equal_all_pairs(spark, monkeypatch):
     import numpy as np
 
