@@ -7,7 +7,7 @@ coordinates, so that a close pair that a border divides still meets. Each table
 repeats this with other signs.
 
 Vectors that meet in a bucket are compared by cosine in double precision. A pair
-counts in the first bucket that both share and nowhere else, so links can be
+counts in the lowest bucket that both share and nowhere else, so links can be
 counted where they are found, without a list of pairs. Buckets with very many
 vectors are dealt out as blocks to several tasks.
 """
@@ -93,7 +93,7 @@ def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     for low in range(0, len(a), 100_000):
         x, y = a[low : low + 100_000], b[low : low + 100_000]
         shared = (names[x][:, :, None] == names[y][:, None, :]).any(axis=2)
-        here = names[x, shared.argmax(axis=1)] == bucket
+        here = np.where(shared, names[x], np.iinfo(np.int64).max).min(axis=1) == bucket
         np.add.at(count, x[here], copies[y[here]])
         np.add.at(count, y[here], copies[x[here]])
     order = np.argsort(ids, kind="stable")

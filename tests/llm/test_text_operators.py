@@ -205,6 +205,26 @@ def test_removed_lines_equal_all_common_runs(spark):
     assert {k: row["removed"] for k, row in by_id(line_dedup.without_repeats(docs, least_words=10)).items()} == expected
 
 
+def test_links_do_not_depend_on_the_order_of_rows():
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(40, 64))
+    vectors = np.concatenate([centres + rng.normal(size=centres.shape) * 0.08 for _ in range(5)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    names = embedding_dedup.buckets(units)
+    found = np.zeros(len(units), int)
+    for bucket in np.unique(names):
+        ids = rng.permutation(np.flatnonzero((names == bucket).any(axis=1)))
+        columns = {"vec_id": ids, "copies": 1, "unit": [units[i].tobytes() for i in ids], "buckets": [names[i] for i in ids]}
+        links = embedding_dedup._compare(pd.DataFrame(columns | {"bucket": bucket, "block": 0, "first_block": 0, "second_block": 0}), 0.98)
+        np.add.at(found, links["vec_id"], links["links"])
+    meet = (names[:, None, :, None] == names[None, :, None, :]).any(axis=(2, 3))
+    assert found.tolist() == ((units @ units.T >= 0.98) & meet & ~np.eye(len(units), dtype=bool)).sum(axis=1).tolist()
+    assert found.any()
+
+
 def test_linked_vectors_equal_all_pairs(spark, monkeypatch):
     import numpy as np
 
