@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 UNKNOWN = "und"
 
+#: Unrelated texts come to about 0.04 by chance, related languages to about 0.3, and clean texts of a learnt language above 0.6.
+LEAST_SCORE = 0.4
+
 #: Prototypes go to every task, so their number has to stay small; more labels than this are an error.
 MOST_LANGUAGES = 1000
 
@@ -162,8 +165,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def documents_in_known_language(docs: DataFrame, least_score: float = 0.02) -> DataFrame:
-    """The documents whose text is in one of the labelled languages, with their columns unchanged."""
+def documents_in_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents whose text is close to one of the labelled languages, with their columns unchanged.
+
+    A language that shares many runs of letters with a labelled one can still pass.
+    """
     found = language(learn_documents(docs))
     rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
     return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_score)).select("row.*")

@@ -123,6 +123,16 @@ def test_languages_of_texts_that_were_not_learnt(spark):
     assert all(row["found"]["lang"] == row["lang"] and 0 <= row["found"]["score"] <= 1 for row in found)
 
 
+def test_texts_in_other_languages_go(spark):
+    # Languages made up for this test: two are labelled, and each other text has letters of its own choice.
+    rng = random.Random(4)
+    make = lambda syllables: " ".join("".join(rng.choice(syllables) for _ in range(3)) for _ in range(30))
+    known = [(i, make(["ka", "lo", "mi", "ru"] if i % 2 else ["sche", "ung", "keit", "er"]), f"x{i % 2}") for i in range(80)]
+    other = [(100 + i, make(["".join(rng.choice("bdfjpqvwxyz") + rng.choice("aeiou")) for _ in range(5)]), None) for i in range(40)]
+    docs = spark.createDataFrame(known + other, "doc_id long, text string, lang string")
+    assert sorted(by_id(language_id.documents_in_known_language(docs))) == [i for i, _, _ in known]
+
+
 def test_license_notices_need_their_mandatory_phrase(spark):
     notice = license_scan.NOTICES[0].text
     rows = [(1, f"x {notice} y"), (2, notice.replace("free of charge", "for a fee")), (3, "CC BY, and the MIT\nLicense"), (4, None), (5, "the license of mit")]
