@@ -324,6 +324,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows whose document comes first in its group of near copies, with their columns unchanged."""
-    first = similar_groups(docs, width=width, similarity=similarity).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows whose document comes first in its group of near copies, with their columns unchanged.
+
+    Rows without a doc_id all stay. Of rows that are repeated as a whole one
+    stays; apart from those, doc_id is unique.
+    """
+    groups = similar_groups(docs.where("doc_id IS NOT NULL"), width=width, similarity=similarity)
+    first = saved(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies")))
+    kept = docs.where("doc_id IS NULL").unionByName(docs.join(first.where("copies = 1"), "doc_id", "left_semi"))
+    repeated = first.where("copies > 1")
+    return kept if repeated.isEmpty() else kept.unionByName(docs.join(repeated, "doc_id", "left_semi").distinct())

@@ -177,6 +177,14 @@ def test_similar_groups_equal_all_pairs(docs, monkeypatch, region):
     assert found == {key: (len(sets[key]), group) for key, group in linked_groups(sets, linked).items()}
 
 
+def test_rows_without_id_and_repeated_rows(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [("a", None, text), ("a", None, text), ("b", 1, text), ("b", 1, text), ("c", 2, text), ("d", 3, "other words")]
+    found = ngram_jaccard.one_of_each_group(spark.createDataFrame(rows, "source string, doc_id long, text string"))
+    assert found.columns == ["source", "doc_id", "text"]
+    assert Counter(map(tuple, found.collect())) == Counter([rows[0], rows[1], rows[2], rows[5]])
+
+
 def test_passages_stay_in_the_first_document(spark):
     line = lambda i: " ".join(f"w{i}x{j}" for j in range(12))
     passage = "\n".join(map(line, range(4)))
