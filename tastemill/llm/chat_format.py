@@ -61,8 +61,10 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     ``messages`` has tree, node (unique in its tree), parent, role, text and
     score; other columns are ignored. A parent that is null or missing makes a
     root, and a null score counts as 0. Paths rank by their mean score, then
-    the longer one, then the smaller leaf come first.
+    the longer one, then the smaller leaf come first. Messages whose tree is null
+    form one tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # unlike a plain null, a struct that holds one equals itself in joins
     scored = messages.select("tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     *links, paths = _links(scored)
     replied = scored.select("tree", F.col("parent").alias("node"))
@@ -72,7 +74,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     for distance, level in enumerate(links):
         above = found.join(level.select("tree", "node", "up"), ["tree", "node"]).where("up IS NOT NULL")
         found = saved(found.unionByName(above.select("tree", "leaf", F.col("up").alias("node"), (F.col("place") - (1 << distance)).alias("place"))))
-    return found.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select("tree", "leaf", "place", "role", "text")
+    return found.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select("tree.tree", "leaf", "place", "role", "text")
 
 
 def format_paths(paths: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def conversation_messages(rows: DataFrame) -> DataFrame:
     """A table of conv_id, turn, role and text as trees with a single branch, in the order of the turns.
 
     Rows without a turn come last; equal turns are ordered by role and text, and
-    repeated rows all stay.
+    repeated rows all stay. Rows without a conv_id are one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = rows.select(F.col("conv_id").alias("tree"), "role", "text", F.row_number().over(order).alias("node"))

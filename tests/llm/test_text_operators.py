@@ -152,6 +152,13 @@ def test_chat_branches_are_read_back_unchanged(spark):
     assert [part["text"] for part in chat["parts"] if part["loss"]] == ["x"]
 
 
+def test_messages_without_a_conversation_are_one(spark):
+    # Messages made up for this test.
+    rows = [(None, 2, "assistant", "b"), (None, 1, "user", "a"), ("c", 1, "user", "a"), (None, 3, "user", "d")]
+    found = chat_format.conversations_formatted(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"))
+    assert {row["conv_id"]: (row["n_turns"], row["loss_chars"]) for row in found.collect()} == {None: (3, 1), "c": (1, 0)}
+
+
 def linked_groups(keys, linked):
     """The smallest key that links lead to, by comparing all pairs."""
     group = {key: key for key in keys}
