@@ -62,6 +62,19 @@ def valid_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def merged_ratings(ratings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """All valid ratings of history and feed, each id once, typed for training, with ``arrived_at``.
+
+    An id of the history keeps its row there, without an arrival time; any other
+    keeps its earliest delivery. One aggregate over both tables does it.
+    """
+    rows = ratings.withColumn("arrived_at", F.lit(None).cast("timestamp")).select(*RATING_COLUMNS, "arrived_at")
+    both = rows.unionByName(arrivals.select(*RATING_COLUMNS, "arrived_at")).where(is_valid_rating())
+    first = F.min(F.struct("arrived_at", "user_id", "item_id", "rating", "ts")).alias("first")  # null sorts first
+    merged = both.groupBy("id").agg(first)
+    return merged.select("id", *(F.col(f"first.{c}").cast("int").alias(c) for c in ("user_id", "item_id")), "first.rating", "first.ts", "first.arrived_at")
+
+
 def with_rejection_reason(df: DataFrame) -> DataFrame:
     """Rows failing a validity rule, with the first rule they fail as ``reason``."""
     return df.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())

@@ -107,6 +107,11 @@ def published_ranks(models: DataFrame, factors: DataFrame) -> list[tuple[int, in
     return sorted((r["id"], r["rank"]) for r in latest_per_id(models).join(complete, "id", "left_semi").collect())
 
 
+def latest_ranks(models: DataFrame) -> list[tuple[int, int]]:
+    """(id, rank) of every id in the metadata, the rank that of its latest row: a short list, one for each version."""
+    return sorted((r["id"], r["rank"]) for r in latest_per_id(models).where("id IS NOT NULL AND rank IS NOT NULL").collect())
+
+
 def versions_frame(spark, versions: list[tuple[int, int]]) -> DataFrame:
     """A small (model_id, rank) table of the given versions."""
     return spark.createDataFrame(versions, "model_id int, rank int")

@@ -26,6 +26,12 @@ VALID_ARRIVALS = (
     f"FROM rating_arrivals WHERE {VALID}) WHERE rn = 1"
 )
 
+# Valid ratings of history and feed, each id once; arrived_at is NULL for the history's.
+MERGED = (
+    f"SELECT id, user_id, item_id, rating, ts, NULL::TIMESTAMPTZ AS arrived_at FROM ({VALID_RATINGS}) "
+    f"UNION ALL SELECT * FROM ({VALID_ARRIVALS}) WHERE id NOT IN (SELECT id FROM ({VALID_RATINGS}))"
+)
+
 # Every feed row once per id at its earliest delivery, no validity filter.
 FIRST_ARRIVALS = (
     "SELECT id, user_id, item_id, rating, ts, arrived_at FROM ("
