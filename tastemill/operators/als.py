@@ -33,19 +33,13 @@ class InvalidParameter(ValueError):
     """A rank, lambda or iteration count the service refuses to train with."""
 
 
-MLLIB = "mllib"
-AGGREGATE = "aggregate"
-SOLVERS = (MLLIB, AGGREGATE)
-
-
 @dataclass(frozen=True)
 class Params:
-    """Model parameters, plus the solver that fits them ('mllib' or 'aggregate')."""
+    """Model parameters."""
 
     rank: int = DEFAULT_RANK
     reg_param: float = DEFAULT_REG_PARAM
     max_iter: int = DEFAULT_MAX_ITER
-    solver: str = MLLIB
 
 
 def _positive_whole(name: str, value) -> int:
@@ -58,10 +52,8 @@ def _positive_whole(name: str, value) -> int:
     return int(number)
 
 
-def check_params(rank, reg_param, max_iter, solver: str = MLLIB) -> Params:
+def check_params(rank, reg_param, max_iter) -> Params:
     """Validate and normalise parameters; warn on slow or unusual values."""
-    if solver not in SOLVERS:
-        raise InvalidParameter(f"solver must be one of {SOLVERS}, got {solver!r}")
     rank = _positive_whole("rank", rank)
     max_iter = _positive_whole("max_iter", max_iter)
     try:
@@ -74,12 +66,12 @@ def check_params(rank, reg_param, max_iter, solver: str = MLLIB) -> Params:
         log.warning("max_iter=%d: many iterations make the fit slow", max_iter)
     if reg > REG_PARAM_WARN:
         log.warning("reg_param=%g: useful values usually lie in (0, 1)", reg)
-    return Params(rank, reg, max_iter, solver)
+    return Params(rank, reg, max_iter)
 
 
 def checked(params: Params) -> Params:
     """``check_params`` applied to a Params value."""
-    return check_params(params.rank, params.reg_param, params.max_iter, params.solver)
+    return check_params(params.rank, params.reg_param, params.max_iter)
 
 
 @dataclass
@@ -105,26 +97,16 @@ def fit(
     params: Params = Params(),
     seed: int = DEFAULT_SEED,
     num_blocks: int | None = None,
-    solver: str | None = None,
 ) -> Factors:
     """Fit ALS on (user_id int, item_id int, rating double) rows.
 
-    ``solver`` (default: ``params.solver``) 'mllib' uses MLlib's block ALS;
-    'aggregate' builds the normal equations with map-side aggregation, for
-    data where a few ids hold a large share of the ratings (see
-    ``als_aggregate``).
-
     ``num_blocks`` sets both user and item blocks; it decides the parallelism
     of every iteration's shuffle and the exact factor values, so it is pinned
     rather than left to the input's partitioning. Runs of more than ten
     iterations checkpoint the factors to the session's checkpoint folder every
     ten iterations (ALS's default interval), which keeps the lineage short.
     """
-    params = checked(params if solver is None else Params(params.rank, params.reg_param, params.max_iter, solver))
-    if params.solver == AGGREGATE:
-        from tastemill.operators import als_aggregate
-
-        return als_aggregate.fit(triples, params, seed)
+    params = checked(params)
     blocks = num_blocks or default_blocks(triples)
     als = ALS(
         rank=params.rank,

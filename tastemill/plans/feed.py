@@ -86,19 +86,21 @@ def merge_into_history(spark: SparkSession, history_path: str, ratings: DataFram
         base = ratings_ops.valid_ratings(ratings).withColumn("source", F.lit(ops.HISTORY))
         base.write.mode("overwrite").parquet(history_path)
         existing = read_or_empty(spark, history_path, MERGED_SCHEMA)
-    feed = ratings_ops.valid_arrivals(arrivals)
-    new = ratings_ops.not_in_history(feed, existing).select(
-        "id", "user_id", "item_id", "rating", "ts", F.lit(ops.FEED).alias("source")
-    )
-    new.write.mode("append").parquet(history_path)
+    feed = ratings_ops.valid_arrivals(arrivals).persist()
+    try:
+        new = ratings_ops.not_in_history(feed, existing).select(
+            "id", "user_id", "item_id", "rating", "ts", F.lit(ops.FEED).alias("source")
+        )
+        new.write.mode("append").parquet(history_path)
+    finally:
+        feed.unpersist()
     return read_or_empty(spark, history_path, MERGED_SCHEMA)
 
 
 def merge_arrivals_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a fresh history table, then once more to show the rerun is a no-op."""
+    """Merge the feed into a fresh history table."""
     t = Tables(spark, tables_dir)
     path = f"{new_run_dir(spark, 'merge')}/history"
-    merge_into_history(spark, path, t.ratings(), t.arrivals())
     return merge_into_history(spark, path, t.ratings(), t.arrivals())
 
 

@@ -2,9 +2,10 @@
 
 The table starts as the valid ratings, each id once. Each micro-batch appends
 its valid rows (each id once, earliest delivery) whose id the table does not
-hold, as the partition of that epoch. An id whose first delivery is invalid
-goes, with the first rule it fails, to the quarantine, also partitioned by
-epoch. Both writes overwrite only their epoch's partition and
+hold, as the partition of that epoch. Rows that fail a rule go to the
+quarantine, also partitioned by epoch, whether or not another copy of their id
+is valid; readers take each id's earliest failing copy over all epochs. Both
+writes overwrite only their epoch's partition and
 skip ids stored by earlier epochs, so a replayed epoch changes nothing and
 the final tables do not depend on micro-batch sizes or restarts.
 """
@@ -32,7 +33,8 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write the rows of one micro-batch, replacing an earlier attempt at it."""
     (
         df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
         .write.mode("overwrite")
@@ -53,7 +55,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, history_path:
         history = _before(read_or_empty(spark, history_path, MERGED_TABLE_SCHEMA), epoch)
         valid = ratings_ops.valid_arrivals(batch).drop("arrived_at")
         new = not_in_history(valid, history).withColumn("source", F.lit(FEED))
-        _write_epoch(new.select(*MERGED_SCHEMA.fieldNames()), history_path, epoch)
+        write_epoch(new.select(*MERGED_SCHEMA.fieldNames()), history_path, epoch)
 
         quarantine_batch(batch, epoch, quarantine_path)
     finally:
@@ -63,7 +65,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, history_path:
 def quarantine_batch(batch: DataFrame, epoch: int, quarantine_path: str) -> None:
     """Write the earliest failing copy of each id of one micro-batch (idempotent per epoch)."""
     rejected = ratings_ops.earliest_delivery(ratings_ops.with_rejection_reason(batch))
-    _write_epoch(rejected.select(*[f.name for f in QUARANTINE_SCHEMA.fields[:-1]]), quarantine_path, epoch)
+    write_epoch(rejected.select(*[f.name for f in QUARANTINE_SCHEMA.fields[:-1]]), quarantine_path, epoch)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -96,7 +98,7 @@ def merge_stream(
     existing = read_or_empty(spark, history_path, MERGED_TABLE_SCHEMA)
     if existing.limit(1).count() == 0:
         seed = ratings_ops.valid_ratings(ratings).withColumn("source", F.lit(HISTORY))
-        _write_epoch(seed.select(*MERGED_SCHEMA.fieldNames()), history_path, -1)
+        write_epoch(seed.select(*MERGED_SCHEMA.fieldNames()), history_path, -1)
     query = (
         feed.writeStream.foreachBatch(lambda df, epoch: merge_batch(spark, df, epoch, history_path, quarantine_path))
         .option("checkpointLocation", checkpoint)

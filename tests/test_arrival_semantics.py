@@ -4,12 +4,14 @@ import datetime
 
 import pytest
 
-from tastemill.plans import refresh
+from tastemill.plans import feed, refresh
 from tastemill.session import new_run_dir
 from tastemill.sinks.model_store import ModelStore
 from tastemill.sinks.tables import HistoryTable
 from tastemill.sources.schemas import ARRIVALS_SCHEMA
+from tastemill.sources.tables import Tables
 from tastemill.streaming import retrain
+from tests.conftest import assert_same_rows
 
 # (id, user_id, item_id, rating, ts) arriving in five steps; step 3 holds a row at the
 # mark and a late row, step 4 a re-rating of (user 1, item 1).
@@ -76,3 +78,10 @@ def test_stream_redoes_a_half_written_version(spark, empty_state):
     assert sorted(r["id"] for r in history.rows(up_to=1).collect()) == [1, 2, 3]
     assert sorted(r["id"] for r in store.user_factors().collect()) == [1, 2]
     assert [r["n_rows"] for r in store.metadata().collect()] == [3]
+
+
+def test_merging_the_feed_again_changes_nothing(spark, odd_dir):
+    t, path = Tables(spark, odd_dir), f"{new_run_dir(spark, 'merge-test')}/history"
+    for _ in range(2):
+        merged = feed.merge_into_history(spark, path, t.ratings(), t.arrivals())
+        assert_same_rows(merged, odd_dir, feed.MERGE_ARRIVALS_INTO_HISTORY_SQL)

@@ -199,12 +199,12 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
 
 def test_retrain_stream_ignores_batch_sizes(spark, small_dir):
-    # Land the feed as files of four whole arrival days each, in day order; one file per batch.
+    # Land the feed as files of three and a half arrival days each, in order; one file per batch, so days are divided.
     feed = read_declared(spark, f"{small_dir}/rating_arrivals.parquet", ARRIVALS_SCHEMA)
     landing = f"{new_run_dir(spark, 'test-landing')}/feed"
-    days = [r[0] for r in feed.select(F.to_date("arrived_at")).distinct().orderBy(1).collect()]
-    for k in range(0, len(days), 4):
-        feed.where(F.to_date("arrived_at").isin(days[k : k + 4])).coalesce(1).write.mode("append").parquet(landing)
+    part = F.floor(F.unix_seconds("arrived_at") / (3.5 * 86_400))
+    for number in [r[0] for r in feed.select(part).distinct().orderBy(1).collect()]:
+        feed.where(part == number).coalesce(1).write.mode("append").parquet(landing)
     from tastemill.plans.train import store_over
     from tastemill.sources.tables import Tables
     from tastemill.streaming import retrain
