@@ -203,7 +203,7 @@ def test_retrain_stream_ignores_batch_sizes(spark, small_dir):
     feed = read_declared(spark, f"{small_dir}/rating_arrivals.parquet", ARRIVALS_SCHEMA)
     landing = f"{new_run_dir(spark, 'test-landing')}/feed"
     part = F.floor(F.unix_seconds("arrived_at") / (3.5 * 86_400))
-    for number in [r[0] for r in feed.select(part).distinct().orderBy(1).collect()]:
+    for number in [r[0] for r in feed.select(part.alias("part")).distinct().orderBy("part").collect()]:
         feed.where(part == number).coalesce(1).write.mode("append").parquet(landing)
     from tastemill.plans.train import store_over
     from tastemill.sources.tables import Tables
