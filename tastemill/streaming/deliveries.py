@@ -1,9 +1,11 @@
 """Pass each row of the feed on once, remembering ids for a limited time.
 
 The ids delivered lately are keyed state of the stream, kept with its checkpoint:
-one time for each id. Spark forgets an id when the watermark says that its
-memory has run out, so the state grows with the traffic of one memory period and
-not with the length of the feed, and no stored history is read.
+ids are dealt into buckets, and each bucket holds its ids with the time of their
+last delivery, so that a task handles many ids at once. An id is forgotten when
+the watermark says that its memory has run out. The state therefore grows with
+the traffic of one memory period and not with the length of the feed, and no
+stored history is read.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +29,34 @@ from tastemill.sources.tables import Tables
 MEMORY = datetime.timedelta(hours=24)
 DISORDER = datetime.timedelta(minutes=10)
 
+#: Buckets of ids. A checkpoint belongs to one number; many more than cores keep tasks even.
+BUCKETS = 1024
+
+#: A time before all others, in microseconds.
+NEVER = -(2**62)
+
 # Values travel as text, so that long ids, NULL and NaN come back exactly as they were.
 VALUES = ["user_id", "item_id", "rating", "ts"]
 TRAVEL_SCHEMA = "id long, user_id string, item_id string, rating string, ts string, micros long"
 
 
-def first_deliveries(feed: DataFrame, memory: datetime.timedelta = MEMORY) -> DataFrame:
+def _times_before(ids: np.ndarray, times: np.ndarray, known: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """When the id of each row (sorted by id and time) was delivered before; ``known`` ids are sorted, too."""
+    before = np.full(len(ids), NEVER)
+    if len(known):
+        places = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+        before = np.where(known[places] == ids, last[places], NEVER)
+    before[1:] = np.where(ids[1:] == ids[:-1], np.maximum(before[1:], times[:-1]), before[1:])
+    return before
+
+
+def first_deliveries(feed: DataFrame, memory: datetime.timedelta = MEMORY, buckets: int = BUCKETS) -> DataFrame:
     """The deliveries of a stream whose id wasn't delivered within ``memory`` before them, columns unchanged.
 
     A dropped delivery renews the memory of its id as well. Rows equal in id and
     arrived_at are one delivery. Micro-batches may be of any size, but have to
-    follow each other in the order of arrived_at, to within ten minutes.
+    follow each other in the order of arrived_at, to within ten minutes. Rows
+    without an id are left out.
     """
     remembered = memory // datetime.timedelta(microseconds=1)
 
@@ -44,17 +64,23 @@ def first_deliveries(feed: DataFrame, memory: datetime.timedelta = MEMORY) -> Da
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(frames).drop_duplicates("micros").sort_values("micros")
-        before = rows["micros"].shift(fill_value=state.get[0] if state.exists else -(2**62))
-        last = max(int(rows["micros"].iat[-1]), state.get[0] if state.exists else 0)
-        state.update((last,))
-        state.setTimeoutTimestamp(max((last + remembered) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield rows[rows["micros"] - before > remembered].drop(columns="arrived_at")
+        known, last = (np.frombuffer(x, np.int64) for x in (state.get if state.exists else (b"", b"")))
+        rows = pd.concat(frames).drop(columns=["bucket", "arrived_at"]).drop_duplicates(["id", "micros"]).sort_values(["id", "micros"])
+        ids, times = rows["id"].to_numpy(), rows["micros"].to_numpy()
+        yield rows[times - _times_before(ids, times, known, last) > remembered]
+
+        known, last = np.concatenate([known, ids]), np.concatenate([last, times])
+        order = np.lexsort((last, known))
+        known, last = known[order], last[order]
+        latest = np.append(known[1:] != known[:-1], True) & (last + remembered >= state.getCurrentWatermarkMs() * 1000)
+        state.update((known[latest].tobytes(), last[latest].tobytes()))
+        state.setTimeoutTimestamp(max((int(last.max()) + remembered) // 1000, state.getCurrentWatermarkMs()) + 1)
 
     text = [F.col(c).cast("string").alias(c) for c in VALUES]
     timed = feed.withWatermark("arrived_at", f"{DISORDER // datetime.timedelta(seconds=1)} seconds")
-    travelling = timed.select("id", *text, F.unix_micros("arrived_at").alias("micros"), "arrived_at")
-    passed = travelling.groupBy("id").applyInPandasWithState(pass_on, TRAVEL_SCHEMA, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")
+    travelling = timed.where("id IS NOT NULL").select("id", *text, F.unix_micros("arrived_at").alias("micros"), bucket, "arrived_at")
+    passed = travelling.groupBy("bucket").applyInPandasWithState(pass_on, TRAVEL_SCHEMA, "ids binary, times binary", "append", GroupStateTimeout.EventTimeTimeout)
     back = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ARRIVALS_SCHEMA.fields if f.name in VALUES]
     return passed.select("id", *back, F.timestamp_micros("micros").alias("arrived_at"))
 
