@@ -28,6 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,6 +38,9 @@ from tastemill.llm.shingles import mix, shingle_set, word_hashes
 
 WIDTH, SIMILARITY = 3, 0.9
 
+#: Signatures that one task sorts, on average.
+RANGE_SIGNATURES = 1_000_000
+
 #: Documents that one task compares with each other, and pivots that divide a larger region.
 REGION_DOCUMENTS, PIVOTS = 3000, 8
 
@@ -131,6 +135,53 @@ def _sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, digest long, signatures array<long>")
 
 
+def _to_first_at_home(signatures: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Link sets to one with the same signature that is at home, if there is one.
+
+    Returns both ends of the links, and the places of the sets that were not
+    linked to another, in the order of their signatures.
+    """
+    order = np.argsort(signatures ^ np.uint64(1), kind="stable")  # those at home come first
+    ordered = signatures[order]
+    starts = np.concatenate([[True], ordered[1:] >> np.uint64(1) != ordered[:-1] >> np.uint64(1)])[: len(ordered)]
+    first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
+    linked = ~starts & (ordered[first] & np.uint64(1) == 1)
+    return digests[order[first[linked]]], digests[order[linked]], order[~linked]
+
+
+def _sharing(sketches: DataFrame) -> DataFrame:
+    """Links (a, b) between the digests of sets that share a signature at whose level one of them is at home.
+
+    Each batch links its own sets first and passes on one for each signature, so
+    a signature that very many sets share is no burden on the task where it ends
+    up. Signatures travel packed, sorted and in ranges.
+    """
+    total = sketches.agg(F.sum(F.size("signatures"))).first()[0] or 0
+    ranges = np.uint64(1 + total // RANGE_SIGNATURES)
+    packed = ["signatures", "digests", "a", "b"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            signatures = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            digests = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            a, b, rest = _to_first_at_home(signatures, digests)
+            signatures, digests = signatures[rest], digests[rest]
+            place = (signatures >> np.uint64(32)) * ranges >> np.uint64(32)
+            ends = np.searchsorted(place, np.arange(int(ranges) + 1, dtype=np.uint64))
+            share = np.linspace(0, len(a), int(ranges) + 1).astype(int)  # links are done; they only come along
+            rows = [[x[low:high].tobytes() for low, high in zip(cuts, cuts[1:])] for x, cuts in ((signatures, ends), (digests, ends), (a, share), (b, share))]
+            yield pa.RecordBatch.from_arrays([pa.array(range(int(ranges)), pa.int32()), *(pa.array(x, pa.binary()) for x in rows)], names=["range", *packed])
+
+    def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        signatures, digests, a, b = (np.frombuffer(b"".join(frame[name]), np.uint64 if name == "signatures" else np.int64) for name in packed)
+        more_a, more_b, _ = _to_first_at_home(signatures, digests)
+        return pd.DataFrame({"a": np.concatenate([a, more_a]), "b": np.concatenate([b, more_b])})
+
+    dealt = sketches.select("digest", "signatures").mapInArrow(deal, "range int, signatures binary, digests binary, a binary, b binary")
+    return dealt.groupBy("range").applyInPandas(meet, "a long, b long").where("a <> b")
+
+
 def _distances(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     """Jaccard distances between two lists of sets, from a product over the elements that occur in both."""
     sizes_a, sizes_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
@@ -296,12 +347,7 @@ def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, simi
     sketches = saved(_sketches(docs, width, similarity))
     sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
-    # Each set is linked to the first one with the same signature, if that one is at home.
-    order = Window.partitionBy(F.expr("signature >> 1")).orderBy(F.expr("signature & 1").desc(), "digest")
-    signed = sketches.select("digest", F.explode("signatures").alias("signature"))
-    first = signed.select("digest", F.first(F.struct("digest", "signature")).over(order).alias("first"))
-    near = first.where("first.digest <> digest and first.signature & 1 = 1").select(F.col("first.digest").alias("a"), F.col("digest").alias("b"))
-    found = components(near)
+    found = components(_sharing(sketches))
     regions = found.union(found.select("component", "component").distinct()).toDF("digest", "region")
     chosen = saved(regions.join(sets, "digest").select(F.col("first").alias("doc_id"), "region"))
 

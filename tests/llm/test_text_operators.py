@@ -172,9 +172,10 @@ def linked_groups(keys, linked):
     return group
 
 
-@pytest.mark.parametrize("region", [3000, 12])
-def test_similar_groups_equal_all_pairs(docs, monkeypatch, region):
+@pytest.mark.parametrize("region, signatures", [(3000, 1_000_000), (12, 500)])
+def test_similar_groups_equal_all_pairs(docs, monkeypatch, region, signatures):
     monkeypatch.setattr(ngram_jaccard, "REGION_DOCUMENTS", region)
+    monkeypatch.setattr(ngram_jaccard, "RANGE_SIGNATURES", signatures)
     sets = {}
     for key, text in texts_of(docs).items():
         words = (text or "").encode().lower().split()
