@@ -149,14 +149,13 @@ def _to_first_at_home(signatures: np.ndarray, digests: np.ndarray) -> tuple[np.n
     return digests[order[first[linked]]], digests[order[linked]], order[~linked]
 
 
-def _sharing(sketches: DataFrame) -> DataFrame:
-    """Links (a, b) between the digests of sets that share a signature at whose level one of them is at home.
+def _sharing(sketches: DataFrame, total: int) -> DataFrame:
+    """Links (a, b) between the digests of sets that share one of ``total`` signatures at whose level one of them is at home.
 
     Each batch links its own sets first and passes on one for each signature, so
     a signature that very many sets share is no burden on the task where it ends
     up. Signatures travel packed, sorted and in ranges.
     """
-    total = sketches.agg(F.sum(F.size("signatures"))).first()[0] or 0
     ranges = np.uint64(1 + total // RANGE_SIGNATURES)
     packed = ["signatures", "digests", "a", "b"]
 
@@ -276,7 +275,7 @@ def _divide(regions: DataFrame, similarity: float) -> DataFrame:
 def _by_rare_shingles(regions: DataFrame, similarity: float) -> DataFrame:
     """New regions (region, doc_id, shingles) of documents that share one of their rarest n-grams.
 
-    With its n-grams in order of their frequency within the region, a document
+    With its n-grams in order of their frequency in all of these regions, a document
     shares one of the first ones with every similar document; only the last ones,
     fewer than similarity asks for, can be common passages. N-grams of a single
     document come first and link nothing, so most documents end here.
@@ -284,14 +283,15 @@ def _by_rare_shingles(regions: DataFrame, similarity: float) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = batch.column(2).to_pylist()
+            sets = batch.column(1).to_pylist()
             ends = np.cumsum([0, *(len(x) // 8 for x in sets)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(sets), np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(ends)), lists], names=["region", "doc_id", "size", "all"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "all"])
 
-    every = regions.select("region", "doc_id", "shingles").mapInArrow(listed, "region long, doc_id long, size int, all array<long>").select("region", "doc_id", "size", F.explode("all").alias("shingle"))
-    shared = every.join(every.groupBy("region", "shingle").agg(F.count("*").alias("n")).where("n > 1"), ["region", "shingle"])
-    ordered = shared.groupBy("region", "doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    every = regions.select("doc_id", "shingles").mapInArrow(listed, "doc_id long, all array<long>").select("doc_id", F.explode("all").alias("shingle"))
+    shared = every.join(every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    inside = regions.select("region", "doc_id", (F.length("shingles") / 8).cast("int").alias("size"))
+    ordered = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared")).join(inside, "doc_id")
     first = (F.size("shared") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
     rare = saved(ordered.where(first > 0).select("region", "doc_id", F.explode(F.slice("shared", F.lit(1), first).shingle).alias("shingle")))
     least = rare.groupBy("region", "shingle").agg(F.min("doc_id").alias("a"))
@@ -318,15 +318,15 @@ def _links(regions: DataFrame, similarity: float) -> DataFrame:
         small = sizes.where(F.col("size") <= REGION_DOCUMENTS)
         found = _join_small(regions.join(small.where("size > 1"), "region", "left_semi"), similarity)
         links = found if links is None else links.union(found)
-        large = sizes.where(F.col("size") > REGION_DOCUMENTS)
+        large = sizes.where(F.col("size") > REGION_DOCUMENTS)  # at most one for so many documents, so small enough to broadcast
         if large.isEmpty():
             return links
-        divided = saved(_divide(regions.join(large, "region", "left_semi"), similarity))
+        divided = saved(_divide(regions.join(F.broadcast(large), "region", "left_semi"), similarity))
         # Where a part keeps nearly all of its region, or most documents are copied, they are too close together or too far apart for pivots.
         parts = divided.groupBy("parent", "region").agg(F.count("*").alias("part")).groupBy("parent").agg(F.max("part").alias("part"), F.sum("part").alias("copies"))
         stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where((F.col("part") > 0.7 * F.col("size")) | (F.col("copies") > 2 * F.col("size"))).select(F.col("parent").alias("region")))
         if not stuck.isEmpty():
-            rest = saved(_by_rare_shingles(regions.join(stuck, "region", "left_semi"), similarity))
+            rest = saved(_by_rare_shingles(regions.join(F.broadcast(stuck), "region", "left_semi"), similarity))
             links = links.union(_join_small(_tiles(rest, rest.groupBy("region").agg(F.count("*").alias("size"))), similarity))
         parts = divided.join(stuck.select(F.col("region").alias("parent")), "parent", "left_anti")
         if parts.isEmpty():
@@ -344,10 +344,12 @@ def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, simi
     words has none and is a group of its own.
     """
     docs = docs.select("doc_id", F.col(text).alias("text"))
-    sketches = saved(_sketches(docs, width, similarity))
+    # Signatures take far more room than time, so they are computed again where they are needed, not stored.
+    signed = _sketches(docs, width, similarity)
+    sketches = saved(signed.select("doc_id", "size", "digest", F.size("signatures").alias("signatures")))
     sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
-    found = components(_sharing(sketches))
+    found = components(_sharing(signed, sketches.agg(F.sum("signatures")).first()[0] or 0))
     regions = found.union(found.select("component", "component").distinct()).toDF("digest", "region")
     chosen = saved(regions.join(sets, "digest").select(F.col("first").alias("doc_id"), "region"))
 
