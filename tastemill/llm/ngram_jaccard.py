@@ -22,7 +22,7 @@ find connected groups, not lists of all pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -115,10 +115,13 @@ class Cut:
         return np.concatenate(found)
 
 
-def _sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """For each document the size and a digest of its set, and its signatures where a task meets the set first."""
+Batches = Iterator[pa.RecordBatch]
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _sketcher(width: int, similarity: float) -> Callable[[Batches], Batches]:
+    """For each document (doc_id, text) the size and a digest of its set, and its signatures where a task meets the set first."""
+
+    def sketch(batches: Batches) -> Batches:
         cut, seen = Cut(similarity), set()
         for batch in batches:
             sizes, digests, signatures = [], [], []
@@ -132,7 +135,7 @@ def _sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.array([], np.int64), *signatures])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), lists], names=["doc_id", "size", "digest", "signatures"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, digest long, signatures array<long>")
+    return sketch
 
 
 def _to_first_at_home(signatures: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +152,7 @@ def _to_first_at_home(signatures: np.ndarray, digests: np.ndarray) -> tuple[np.n
     return digests[order[first[linked]]], digests[order[linked]], order[~linked]
 
 
-def _sharing(sketches: DataFrame, total: int) -> DataFrame:
+def _sharing(docs: DataFrame, sketch: Callable[[Batches], Batches], total: int) -> DataFrame:
     """Links (a, b) between the digests of sets that share one of ``total`` signatures at whose level one of them is at home.
 
     Each batch links its own sets first and passes on one for each signature, so
@@ -159,11 +162,11 @@ def _sharing(sketches: DataFrame, total: int) -> DataFrame:
     ranges = np.uint64(1 + total // RANGE_SIGNATURES)
     packed = ["signatures", "digests", "a", "b"]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
+    def deal(batches: Batches) -> Batches:
+        for batch in sketch(batches):
+            lists = batch.column("signatures")
             signatures = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            digests = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            digests = np.repeat(batch.column("digest").to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
             a, b, rest = _to_first_at_home(signatures, digests)
             signatures, digests = signatures[rest], digests[rest]
             place = (signatures >> np.uint64(32)) * ranges >> np.uint64(32)
@@ -177,7 +180,7 @@ def _sharing(sketches: DataFrame, total: int) -> DataFrame:
         more_a, more_b, _ = _to_first_at_home(signatures, digests)
         return pd.DataFrame({"a": np.concatenate([a, more_a]), "b": np.concatenate([b, more_b])})
 
-    dealt = sketches.select("digest", "signatures").mapInArrow(deal, "range int, signatures binary, digests binary, a binary, b binary")
+    dealt = docs.mapInArrow(deal, "range int, signatures binary, digests binary, a binary, b binary")
     return dealt.groupBy("range").applyInPandas(meet, "a long, b long").where("a <> b")
 
 
@@ -345,11 +348,12 @@ def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, simi
     """
     docs = docs.select("doc_id", F.col(text).alias("text"))
     # Signatures take far more room than time, so they are computed again where they are needed, not stored.
-    signed = _sketches(docs, width, similarity)
+    sketch = _sketcher(width, similarity)
+    signed = docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, digest long, signatures array<long>")
     sketches = saved(signed.select("doc_id", "size", "digest", F.size("signatures").alias("signatures")))
     sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
 
-    found = components(_sharing(signed, sketches.agg(F.sum("signatures")).first()[0] or 0))
+    found = components(_sharing(docs.select("doc_id", "text"), sketch, sketches.agg(F.sum("signatures")).first()[0] or 0))
     regions = found.union(found.select("component", "component").distinct()).toDF("digest", "region")
     chosen = saved(regions.join(sets, "digest").select(F.col("first").alias("doc_id"), "region"))
 
