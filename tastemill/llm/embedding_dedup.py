@@ -80,20 +80,29 @@ def _hashed(vectors: DataFrame) -> DataFrame:
     return vectors.mapInPandas(compute, f"label {vectors.schema['label'].dataType.simpleString()}, vec_id long, copies long, unit binary, buckets array<long>")
 
 
-def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links within one bucket, or between two blocks of it: for each vector their number and one that leads on."""
-    units = np.stack([np.frombuffer(x) for x in frame["unit"]])
-    names, copies, ids = np.stack(frame["buckets"].to_numpy()), frame["copies"].to_numpy(), frame["vec_id"].to_numpy()
-    block, bucket = frame["block"].to_numpy(), frame["bucket"].iat[0]
-    across = frame["first_block"].iat[0] != frame["second_block"].iat[0]
-    a, b = np.nonzero(np.triu(units @ units.T >= cosine, 1))
-    if across:
-        a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-    count, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+#: What a task compares: the vectors of one bucket, or of two blocks of it.
+MEETING = ["label", "length", "bucket", "first_block", "second_block"]
+
+
+def _compare(frame: pd.DataFrame, meeting: np.ndarray, cosine: float) -> pd.DataFrame:
+    """Links within each meeting of a frame, whose rows are in their order: for each vector their number and one that leads on."""
+    units, copies, ids = frame["unit"].tolist(), frame["copies"].to_numpy(), frame["vec_id"].to_numpy()
+    names, bucket, block = np.stack(frame["buckets"].to_numpy()), frame["bucket"].to_numpy(), frame["block"].to_numpy()
+    across = (frame["first_block"] != frame["second_block"]).to_numpy()
+    names = names.reshape(len(frame), TABLES, -1)  # buckets of different tables are never the same
+    count, pairs = np.zeros(len(ids), np.int64), []
+    starts = np.flatnonzero(np.diff(meeting, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
+        part = np.frombuffer(b"".join(units[start:end])).reshape(end - start, -1)
+        close = np.triu(part @ part.T >= cosine, 1)
+        if across[start]:
+            close &= block[start:end, None] != block[None, start:end]
+        pairs.append(np.stack(np.nonzero(close)) + start)
+    a, b = np.concatenate(pairs, axis=1)
     for low in range(0, len(a), 100_000):
         x, y = a[low : low + 100_000], b[low : low + 100_000]
-        shared = (names[x][:, :, None] == names[y][:, None, :]).any(axis=2)
-        here = np.where(shared, names[x], np.iinfo(np.int64).max).min(axis=1) == bucket
+        shared = (names[x][:, :, :, None] == names[y][:, :, None, :]).any(axis=3)
+        here = np.where(shared, names[x], np.iinfo(np.int64).max).min(axis=(1, 2)) == bucket[x]
         np.add.at(count, x[here], copies[y[here]])
         np.add.at(count, y[here], copies[x[here]])
     order = np.argsort(ids, kind="stable")
@@ -113,6 +122,21 @@ def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids[linked], "links": count[linked], "leader": ids[order[group[linked]]]})
 
 
+def _compare_all(frames: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
+    """Compare the meetings of a sorted partition, many small ones at a time; the last one of a frame may go on in the next."""
+    rest = None
+    for frame in frames:
+        frame = pd.concat([rest, frame], ignore_index=True)
+        if len(frame):
+            meeting = frame.groupby(MEETING, sort=False, dropna=False).ngroup().to_numpy()
+            last = int(np.searchsorted(meeting, meeting[-1]))
+            if last:
+                yield _compare(frame.iloc[:last], meeting[:last], cosine)
+            rest = frame.iloc[last:]
+    if rest is not None:
+        yield _compare(rest, np.zeros(len(rest), int), cosine)
+
+
 def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Direct links and connected group of every vector; only vectors of one label are compared.
 
@@ -127,15 +151,16 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     same = ["label", "embedding"]
     distinct = usable.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    hashed = saved(_hashed(distinct))
+    hashed = saved(_hashed(distinct).withColumn("length", F.length("unit")))
 
-    places = hashed.select("label", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    sizes = places.groupBy("label", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    places = hashed.withColumn("bucket", F.explode(F.array_distinct("buckets")))
+    sizes = places.groupBy("label", "length", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK_VECTORS)
-    met = hashed.withColumn("bucket", F.explode(F.array_distinct("buckets"))).join(sizes, ["label", "bucket"]).withColumn("blocks", blocks)
+    met = places.join(sizes, ["label", "length", "bucket"]).withColumn("blocks", blocks)
     met = met.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = met.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}).drop("size", "blocks", "other")
-    found = saved(met.groupBy("label", "bucket", "first_block", "second_block").applyInPandas(lambda frame: _compare(frame, cosine), "vec_id long, links long, leader long"))
+    met = met.repartition(*MEETING).sortWithinPartitions(*MEETING)
+    found = saved(met.mapInPandas(lambda frames: _compare_all(frames, cosine), "vec_id long, links long, leader long"))
 
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("leader").alias("b"))).toDF("vec_id", "component")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -240,11 +240,13 @@ def test_links_do_not_depend_on_the_order_of_rows():
     vectors = np.concatenate([centres + rng.normal(size=centres.shape) * 0.08 for _ in range(5)])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     names = embedding_dedup.buckets(units)
-    found = np.zeros(len(units), int)
+    found, frames = np.zeros(len(units), int), []
     for bucket in np.unique(names):
         ids = rng.permutation(np.flatnonzero((names == bucket).any(axis=1)))
         columns = {"vec_id": ids, "copies": 1, "unit": [units[i].tobytes() for i in ids], "buckets": [names[i] for i in ids]}
-        links = embedding_dedup._compare(pd.DataFrame(columns | {"bucket": bucket, "block": 0, "first_block": 0, "second_block": 0}), 0.98)
+        frames.append(pd.DataFrame(columns | {"label": 0, "length": 512, "bucket": bucket, "block": 0, "first_block": 0, "second_block": 0}))
+    rows = pd.concat(frames, ignore_index=True)
+    for links in embedding_dedup._compare_all((rows.iloc[low : low + 50] for low in range(0, len(rows), 50)), 0.98):  # buckets cross the borders
         np.add.at(found, links["vec_id"], links["links"])
     meet = (names[:, None, :, None] == names[None, :, None, :]).any(axis=(2, 3))
     assert found.tolist() == ((units @ units.T >= 0.98) & meet & ~np.eye(len(units), dtype=bool)).sum(axis=1).tolist()
@@ -271,6 +273,25 @@ def test_linked_vectors_equal_all_pairs(spark, monkeypatch):
     assert {i: found[i]["component_id"] for i in label} == linked_groups(label, linked)
 
 
+def test_vectors_of_different_lengths_are_not_linked(spark):
+    rows = [(i, [1.0] * (3 + i % 2) + [0.001 * i], 0) for i in range(8)]
+    found = embedding_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in found} == {(i, 3, i % 2) for i in range(8)}
+
+
+def test_pairs_at_the_least_cosine_meet_in_a_bucket():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    first, other = rng.normal(size=(2, 5000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.98 * first + np.sqrt(1 - 0.98**2) * other
+    meet = (embedding_dedup.buckets(first)[:, :, None] == embedding_dedup.buckets(second)[:, None, :]).any(axis=(1, 2))
+    assert meet.mean() >= 0.999
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality_rules.good_documents(docs).count() == 0
