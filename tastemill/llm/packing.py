@@ -14,14 +14,15 @@ their keys, so a partition that is computed again gives the same sequences.
 from __future__ import annotations
 
 import os
-import re
 import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,49 +33,88 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 END_OF_TEXT = 1
 
-#: Short words whose ids are kept for reuse; starts anew when full.
-KEPT_WORDS, KEPT_WORD_CHARS = 800_000, 40
+#: Short words whose ids are kept for reuse; when there are so many, those not met since the last time go.
+KEPT_WORDS, KEPT_WORD_CHARS = 300_000, 40
+
+#: Characters that are encoded together, but for longer texts.
+BATCH_CHARS = 1 << 23
 
 #: Signs that may end a word (an apostrophe can belong to it), and the marks that combine with the letter before them.
-SIGNS, ACCENTS = string.punctuation.replace("'", ""), re.compile("[\u0300-\u036f]")
+SIGNS, ACCENTS = string.punctuation.replace("'", ""), "[\u0300-\u036f]"
 
 
 class WordEncoder:
     """Ids of whole texts by a tokenizer that drops white space and never merges across it.
 
     Words between plain spaces and line feeds can then be encoded one by one,
-    and most of them have been seen before.
+    each once for many texts, and most of them have been seen before.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.stands_apart = lru_cache(maxsize=None)(self._stands_apart)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; there must be no nulls."""
+        # A-Z as a-z, which the tokenizer does as well; not where an accent follows, since it joins that first.
+        lowered = pc.if_else(pc.match_substring_regex(texts, ACCENTS), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(pc.replace_substring(lowered, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        found = self.words(words.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, starts = np.frombuffer(b"".join(found), np.uint32), np.cumsum(lengths) - lengths
+        places = words.indices.to_numpy()
+        counts = lengths[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        every = ids[np.repeat(starts[places] - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(every, ends[np.cumsum(pc.list_value_length(split).to_numpy())[:-1]])
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, as bytes."""
         if len(self.known) >= KEPT_WORDS:
-            self.known.clear()
-        known = self.known
-        split = [self.lowered(text).replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - known.keys()
-        # Signs after the last letter are encoded on their own, so a word is needed once, whatever follows it.
-        ended = {word: stem for word in new if (stem := word.rstrip(SIGNS)) != word and stem[-1:].isalpha()}
-        whole = list((new - ended.keys()).union(ended.values(), {word[len(stem) :] for word, stem in ended.items()}) - known.keys())
-        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        for word, stem in ended.items():
-            known[word] = known[stem] + known[word[len(stem) :]]
-        encoded = [b"".join([known[word] for word in words]) for words in split]
-        for word in new.union(whole):
+            self.known, self.older = {}, self.known
+        # Signs after a letter are encoded on their own, so a word is needed once, whatever follows it.
+        apart = self.stands_apart
+        stems = [stem if apart((stem := word.rstrip(SIGNS))[-1:]) else word for word in words]
+        signs = [word[len(stem) :] for word, stem in zip(words, stems)]
+        known, older = self.known, self.older
+        new = set(stems).union(signs) - known.keys()
+        met = new & older.keys()
+        known.update((word, older[word]) for word in met)
+        new = list(new - met)
+        known.update(self.encoded(new))
+        found = [known[stem] + known[sign] for stem, sign in zip(stems, signs)]
+        for word in new:
             if len(word) > KEPT_WORD_CHARS:
                 del known[word]
-        return encoded
-
-    @staticmethod
-    def lowered(text: str) -> str:
-        """A-Z as a-z, which the tokenizer does as well; not where an accent follows, since it joins that first."""
-        return text if ACCENTS.search(text) else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        return found
+
+    def _stands_apart(self, last: str) -> bool:
+        """Whether the tokenizer divides a word between this character and a sign after it; some letters end in an accent for it."""
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(last + "!"))[-1][0] == "!"
+
+    def encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Words of letters are encoded as one text, which takes half the time, and told apart by their last tokens."""
+        letters = [word for word in words if word.isalpha()]
+        single = [word for word in words if not word.isalpha()]
+        groups = [letters[low : low + 1000] for low in range(0, len(letters), 1000)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):  # each word has at least one last token, so each has exactly one
+                data = ids.tobytes()
+                yield from zip(group, [data[low:high] for low, high in zip([0, *ends], ends)])
+            else:
+                single += group
+        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            yield word, array("I", found.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -84,6 +124,13 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Divide a batch into runs of texts with about BATCH_CHARS bytes each; a longer text is at most one run's last."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    borders = [0, *(np.flatnonzero(np.diff(before // BATCH_CHARS)) + 1).tolist(), len(texts)]
+    yield from zip(borders, borders[1:])
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise whole texts, end each with id 1, and cut those longer than ``capacity``.
 
@@ -99,11 +146,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                keys, texts = batch.slice(low, 500).columns
+            for low, high in _portions(batch.column(1)):
+                keys, texts = batch.slice(low, high - low).columns
                 rows, piece, start, ids = [], [], [], []
-                for row, found in enumerate(encoder.encode([x or "" for x in texts.to_pylist()])):
-                    found += end
+                for row, found in enumerate(encoder.encode(pc.fill_null(texts, ""))):
+                    found = found.tobytes() + end
                     for number, at in enumerate(range(0, len(found), step)):
                         rows.append(row)
                         piece.append(number)

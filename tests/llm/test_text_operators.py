@@ -80,6 +80,19 @@ def test_piece_counts_equal_greedy_matching():
         assert counter[word] == greedy("▁" + word)
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives_whole_texts(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(packing, "KEPT_WORDS", 500)
+    path, rng = TOKENIZERS / "word_bpe_49k.json", random.Random(6)
+    encoder, known = packing.WordEncoder(path.read_text("utf-8")), packing.Tokenizer.from_file(str(path))
+    known.encode_special_tokens = True
+    parts = [*"abcXYZéİßΣςñ中1²'.,!-<|> \n\t\u00a0\u0085\u2028", "e\u0301", "\u0301", "A\u030a", "\u212a", "\u1100\u1161", "'s", "'RE", " the", " Word", "<|endoftext|>", "😀"]
+    for size in (3, 12, 60):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, size))) for _ in range(600)]
+        assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [known.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(docs):
     from tokenizers import Tokenizer
 
