@@ -35,6 +35,17 @@ def test_fit_is_repeatable(spark, small_dir):
     assert a == b
 
 
+def test_blocks_follow_the_ratings(spark):
+    rows = spark.range(100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, blocks in (("4", 4), ("200", als.FEW_BLOCKS)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert als.default_blocks(rows) == blocks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_rank_one_matrix_is_recovered(spark):
     # rating = user_id * item_id for ids 1..3: an exact rank-1 matrix.
     rows = spark.createDataFrame(
