@@ -52,6 +52,13 @@ def test_refresh_skips_rows_at_or_below_the_mark(spark, empty_state):
     assert meta == {1: (3, 120), 2: (5, 140)}
 
 
+@pytest.mark.parametrize("job", [refresh.refresh, lambda store, history, feed: retrain.process_batch(feed, store, history, retrain.als.Params())])
+def test_a_version_adds_few_files_to_the_history(spark, empty_state, job):
+    store, history = empty_state
+    job(store, history, arrivals(spark, [[(i, i % 7, i % 5, 3.0, 100 + i) for i in range(200)]]).repartition(8))
+    assert len(history.rows().inputFiles()) == 1
+
+
 def test_stream_takes_late_rows_and_ignores_replays(spark, empty_state):
     store, history = empty_state
     params = retrain.als.Params()
