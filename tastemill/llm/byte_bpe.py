@@ -37,7 +37,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Short chunks whose ids are kept for reuse, and token pairs whose verdict is kept; both start anew when full.
-KEPT_CHUNKS, KEPT_CHUNK_CHARS, KEPT_PAIRS = 500_000, 40, 500_000
+KEPT_CHUNKS, KEPT_CHUNK_CHARS, KEPT_PAIRS = 200_000, 40, 200_000
 
 NEVER = 1 << 40
 
@@ -56,8 +56,27 @@ class Memo(dict):
         return value
 
 
+class TokenDecoder:
+    """Decodes ids with a table of ranks (token bytes to id). It takes a small part of an encoder's memory."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])[:-1]
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of all tokens in a row."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[ids] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+        return self.joined[places].tobytes()
+
+
 class BytePairEncoder:
-    """Encodes texts with a table of ranks (token bytes to id), and decodes ids."""
+    """Encodes texts with a table of ranks (token bytes to id)."""
 
     def __init__(self, ranks: dict[bytes, int]):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
@@ -78,9 +97,6 @@ class BytePairEncoder:
         self.shorter = Memo(self.longest_prefix, len(ranks))
         self.pairs = Memo(lambda pair: self.fit(*pair), KEPT_PAIRS)
         self.chunks = Memo(self.encode_chunk, KEPT_CHUNKS)  # ids as bytes, which Python's garbage collector need not visit
-        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
-        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])[:-1]
-        self.joined = np.frombuffer(b"".join(self.tokens), np.uint8)
 
     def last_merge(self, token: bytes) -> bool:
         """Apply the merges to a vocabulary entry and note the two halves that the last one joins, if it gets there."""
@@ -183,19 +199,21 @@ class BytePairEncoder:
         parts = [chunks[c] if len(c) <= KEPT_CHUNK_CHARS else self.encode_chunk(c) for c in CHUNKS.findall(text)]
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of all tokens in a row."""
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self.starts[ids] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-        return self.joined[places].tobytes()
+
+def _read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
 
 
 @lru_cache(maxsize=1)
 def _encoder(rank_file: bytes) -> BytePairEncoder:
     """One encoder for each Python worker, kept between its tasks."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-    return BytePairEncoder(ranks)
+    return BytePairEncoder(_read_ranks(rank_file))
+
+
+@lru_cache(maxsize=1)
+def _decoder(rank_file: bytes) -> TokenDecoder:
+    """One decoder for each Python worker, kept between its tasks."""
+    return TokenDecoder(_read_ranks(rank_file))
 
 
 class ByteBpe:
@@ -226,9 +244,9 @@ class ByteBpe:
         ranks = self.ranks
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(ranks.value)
+            decoder = _decoder(ranks.value)
             for lists in batches:
-                yield pa.array([encoder.decode(np.asarray(x.values) if x.is_valid else np.array([], np.int32)) for x in lists], pa.binary())
+                yield pa.array([decoder.decode(np.asarray(x.values) if x.is_valid else np.array([], np.int32)) for x in lists], pa.binary())
 
         return F.arrow_udf(decode, "binary")(ids)
 
