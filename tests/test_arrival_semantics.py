@@ -1,9 +1,11 @@
 """Batch refresh (timestamp cursor) against streaming retrain (source position) on hand-built arrivals."""
 
 import datetime
+import threading
 
 import pytest
 
+from tastemill.operators import als
 from tastemill.plans import feed, refresh
 from tastemill.session import new_run_dir
 from tastemill.sinks.model_store import ModelStore
@@ -59,6 +61,27 @@ def test_a_version_adds_few_files_to_the_history(spark, empty_state, job):
     assert len(history.rows().inputFiles()) == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda store, history, feed: retrain.process_batch(feed, store, history, als.Params()),
+    ],
+    ids=["process_batch"],
+)
+def test_versions_are_fitted_together_and_published_in_order(spark, empty_state, monkeypatch, job):
+    store, history = empty_state
+    together, fit = threading.Barrier(2, timeout=120), als.fit
+
+    def fit_with_another(*args):
+        together.wait()  # fails unless a second fit begins before the first one ends
+        return fit(*args)
+
+    monkeypatch.setattr(als, "fit", fit_with_another)
+    job(store, history, arrivals(spark, [STEPS[0], [], [], STEPS[3]]))
+    meta = store.metadata().orderBy("created").select("id", "n_new", "n_rows", "n_users", "mark").collect()
+    assert [tuple(r) for r in meta] == [(1, 3, 3, 2, 120), (2, 2, 5, 3, 140)]
+
+
 def test_stream_takes_late_rows_and_ignores_replays(spark, empty_state):
     store, history = empty_state
     params = retrain.als.Params()
