@@ -64,9 +64,10 @@ def test_a_version_adds_few_files_to_the_history(spark, empty_state, job):
 @pytest.mark.parametrize(
     "job",
     [
+        lambda store, history, feed: refresh.refresh_daily(store, history, feed, als.Params(), "daily"),
         lambda store, history, feed: retrain.process_batch(feed, store, history, als.Params()),
     ],
-    ids=["process_batch"],
+    ids=["refresh_daily", "process_batch"],
 )
 def test_versions_are_fitted_together_and_published_in_order(spark, empty_state, monkeypatch, job):
     store, history = empty_state
