@@ -83,6 +83,23 @@ def test_versions_are_fitted_together_and_published_in_order(spark, empty_state,
     assert [tuple(r) for r in meta] == [(1, 3, 3, 2, 120), (2, 2, 5, 3, 140)]
 
 
+def test_a_stopped_stream_publishes_nothing_that_was_fitted_ahead(spark, empty_state, monkeypatch):
+    store, history = empty_state
+    together, fit = threading.Barrier(2, timeout=120), als.fit
+    monkeypatch.setattr(als, "fit", lambda *args: together.wait() >= 0 and fit(*args))
+    batch = arrivals(spark, [STEPS[0], STEPS[2]])
+
+    def stop(version, day):
+        raise retrain.StopRequested(f"after version {version}")
+
+    with pytest.raises(retrain.StopRequested):
+        retrain.process_batch(batch, store, history, als.Params(), on_commit=stop)
+    assert store.last_version() == 1
+    monkeypatch.setattr(als, "fit", fit)
+    assert retrain.process_batch(batch, store, history, als.Params()) == [2]
+    assert sorted(r["id"] for r in history.rows(up_to=2).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_stream_takes_late_rows_and_ignores_replays(spark, empty_state):
     store, history = empty_state
     params = retrain.als.Params()
