@@ -13,21 +13,23 @@ RATING_COLUMNS = ["id", "user_id", "item_id", "rating", "ts"]
 def once_per_id(df: DataFrame) -> DataFrame:
     """One row per id, for sources whose rows sharing an id are copies.
 
-    Planned as a hash aggregate with a map-side partial step, so replayed
-    ranges are collapsed before the shuffle.
+    Hardly any id repeats within one part of a table, so combining rows before
+    the shuffle would fill a task's memory with all that it reads. They are
+    dealt out by id first, into as many parts as the session's setting allows.
     """
-    return df.dropDuplicates(["id"])
+    return df.repartition("id").dropDuplicates(["id"])
 
 
 def earliest_delivery(arrivals: DataFrame) -> DataFrame:
     """One row per feed id: the copy with the earliest ``arrived_at``.
 
-    A min over a struct led by ``arrived_at`` is a partial aggregate, so a
-    redelivered id never gathers its copies in one place before combining.
+    Rows are dealt out by id first, as in ``once_per_id``: a min over structs
+    is planned as a sort, which is then needed once, not on both sides of the
+    shuffle.
     """
     value_cols = [c for c in arrivals.columns if c not in ("id", "arrived_at")]
     first = F.min(F.struct("arrived_at", *value_cols)).alias("first")
-    return arrivals.groupBy("id").agg(first).select("id", *[f"first.{c}" for c in value_cols], "first.arrived_at")
+    return arrivals.repartition("id").groupBy("id").agg(first).select("id", *[f"first.{c}" for c in value_cols], "first.arrived_at")
 
 
 def to_training_rows(df: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def merged_ratings(ratings: DataFrame, arrivals: DataFrame) -> DataFrame:
     rows = ratings.withColumn("arrived_at", F.lit(None).cast("timestamp")).select(*RATING_COLUMNS, "arrived_at")
     both = rows.unionByName(arrivals.select(*RATING_COLUMNS, "arrived_at")).where(is_valid_rating())
     first = F.min(F.struct("arrived_at", "user_id", "item_id", "rating", "ts")).alias("first")  # null sorts first
-    merged = both.groupBy("id").agg(first)
+    merged = both.repartition("id").groupBy("id").agg(first)
     return merged.select("id", *(F.col(f"first.{c}").cast("int").alias(c) for c in ("user_id", "item_id")), "first.rating", "first.ts", "first.arrived_at")
 
 

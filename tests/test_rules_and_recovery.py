@@ -1,6 +1,8 @@
 """Validity and parsing rules, cursor laws, split stability, store retries and restarts."""
 
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,15 @@ def test_mark_ignores_nulls_and_empty_tables(spark):
     assert tuple(ops.high_water_mark(df.limit(0)).first()) == (None, 0)
 
 
+@pytest.mark.parametrize("once", [ops.once_per_id, ops.earliest_delivery, lambda df: ops.merged_ratings(df, df)], ids=["once_per_id", "earliest_delivery", "merged_ratings"])
+def test_rows_are_dealt_out_by_id_before_they_are_combined(spark, once):
+    df = spark.createDataFrame([(i % 50, 1, 2, 3.0, 4, datetime.datetime(2024, 7, 1)) for i in range(100)], ARRIVALS_SCHEMA)
+    found = once(df)
+    before_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(id")[-1]
+    assert "Scan" in before_shuffle and "Aggregate" not in before_shuffle
+    assert found.count() == 50
+
+
 def test_declared_schema_mismatch_fails(spark, tmp_path):
     path = str(tmp_path / "bad.parquet")
     spark.createDataFrame([(1, "x")], "id bigint, user_id string").write.parquet(path)
