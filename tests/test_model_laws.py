@@ -1,6 +1,7 @@
 """Laws of the factorisation and scoring, on small rows built here and on the test tables."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -187,3 +188,24 @@ def test_joined_predictions_equal_the_plain_join(tiny_model):
     plain = scoring.actual_vs_predicted(rows, scoring.predict(rows, users, items))
     fast = scoring.joined_predictions(rows, users, items)
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("room,most", [(1, 1), (10**9, 2)])
+def test_large_grid_candidates_are_fitted_one_at_a_time(spark, monkeypatch, room, most):
+    running, seen, fit = [], [], als.fit
+
+    def counted(*args, **kwargs):
+        running.append(1)
+        seen.append(len(running))
+        time.sleep(1)
+        try:
+            return fit(*args, **kwargs)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(als, "fit", counted)
+    monkeypatch.setattr(als, "RATINGS_AT_ONCE", room)
+    rows = spark.createDataFrame([(u, i, float(u % i + 1)) for u in range(1, 6) for i in range(1, 5)], "user_id int, item_id int, rating double")
+    candidates = [tuning.Candidate(pos, pos + 1, 0.1, 1) for pos in range(2)]
+    assert tuning.grid_search(rows, rows, candidates).count() == 2
+    assert max(seen) == most
