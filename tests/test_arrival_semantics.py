@@ -6,6 +6,7 @@ import threading
 import pytest
 
 from tastemill.operators import als
+from tastemill.operators import ratings as ratings_ops
 from tastemill.plans import feed, refresh
 from tastemill.session import new_run_dir
 from tastemill.sinks.model_store import ModelStore
@@ -83,6 +84,30 @@ def test_versions_are_fitted_together_and_published_in_order(spark, empty_state,
     assert [tuple(r) for r in meta] == [(1, 3, 3, 2, 120), (2, 2, 5, 3, 140)]
 
 
+def test_all_days_are_found_in_one_pass_with_the_marks_of_single_ones(spark, empty_state, monkeypatch):
+    # Made up: id 1 comes again with a later ts, which must not raise the mark that ids 4 and 5 are held against.
+    days = [
+        [(1, 1, 1, 5.0, 100), (2, 1, 2, 1.0, 300), (3, 2, 1, 4.0, 90)],
+        [(1, 1, 1, 5.0, 500), (4, 2, 2, 2.0, 250)],
+        [(4, 2, 2, 2.0, 400), (5, 3, 1, 3.0, 450)],
+        [(5, 3, 1, 3.0, 700), (6, 3, 2, 3.0, 460)],
+    ]
+    store, history = empty_state
+    for k in range(len(days)):
+        refresh.refresh(store, history, arrivals(spark, days[: k + 1]), job="single")
+    run, passes, scan = new_run_dir(spark, "test-daily"), [], ratings_ops.incremental_scan
+    monkeypatch.setattr(ratings_ops, "incremental_scan", lambda *args, **bounds: passes.append(bounds) or scan(*args, **bounds))
+    daily_store, daily_history = ModelStore(spark, f"{run}/store"), HistoryTable(spark, f"{run}/history")
+    refresh.refresh_daily(daily_store, daily_history, arrivals(spark, days), als.Params(), "daily")
+    outcome = lambda store, history: (
+        sorted(tuple(r) for r in store.metadata().select("id", "n_new", "n_rows", "mark").collect()),
+        sorted(tuple(r) for r in history.all_rows().collect()),
+    )
+    assert outcome(daily_store, daily_history) == outcome(store, history)
+    assert [row[3] for row in outcome(store, history)[0]] == [300, 450, 460]
+    assert len(passes) == 1
+
+
 def test_a_stopped_stream_publishes_nothing_that_was_fitted_ahead(spark, empty_state, monkeypatch):
     store, history = empty_state
     together, fit = threading.Barrier(2, timeout=120), als.fit
