@@ -44,6 +44,9 @@ RANGE_SIGNATURES = 1_000_000
 #: Documents that one task compares with each other, and pivots that divide a larger region.
 REGION_DOCUMENTS, PIVOTS = 3000, 8
 
+#: Documents that a task holds at a time while it divides regions, as each comes with all pivots.
+DIVIDED_ROWS = 500
+
 
 def _shingles(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
     for words in word_hashes([(text or "").encode("utf-8", "surrogatepass").lower() for text in texts]):
@@ -206,8 +209,12 @@ def _distances(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return 1 - shared / (sizes_a[:, None] + sizes_b[None, :] - shared)
 
 
-def _linked(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions whose sets are similar: for each set, compared exactly by whole numbers."""
+def _linking(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of positions whose sets are similar, compared exactly by whole numbers: those that connect something new.
+
+    So a dense group gives no more links than sets. Its similar pairs, which can
+    be millions, are looked at set by set and never held together.
+    """
     count = len(sets)
     sizes = np.array([len(x) for x in sets])
     values, index, occurrences = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -217,32 +224,21 @@ def _linked(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.n
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     shared = np.zeros((count, count), np.float32)
-    for low in range(0, width, 4096):
-        a, b = np.searchsorted(columns, [low, low + 4096])
-        part = np.zeros((count, min(4096, width - low)), np.float32)
+    for low in range(0, width, 1024):
+        a, b = np.searchsorted(columns, [low, low + 1024])
+        part = np.zeros((count, min(1024, width - low)), np.float32)
         part[rows[a:b], columns[a:b] - low] = 1
         shared += part @ part.T
     percent = round(similarity * 1_000_000)
-    common = np.rint(shared).astype(np.int64)
-    similar = 1_000_000 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    return np.nonzero(np.triu(similar, 1))
-
-
-def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """The links that connect something new, so that a dense group gives no more links than documents."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while (up := root.get(x, x)) != x:
-            root[x] = root.get(up, up)
-            x = up
-        return x
-
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist()):
-        if (p := find(x)) != (q := find(y)):
-            root[q] = p
-            kept.append((x, y))
+    group, kept = np.arange(count), []
+    for x in range(count - 1):
+        common = np.rint(shared[x, x + 1 :]).astype(np.int64)
+        similar = x + 1 + np.flatnonzero(1_000_000 * common >= percent * (sizes[x] + sizes[x + 1 :] - common))
+        similar = similar[group[similar] != group[x]]
+        if len(similar):
+            joined, first = np.unique(group[similar], return_index=True)
+            kept += [(x, y) for y in similar[first].tolist()]
+            group[np.isin(group, joined)] = group[x]
     return kept
 
 
@@ -251,7 +247,7 @@ def _join_small(regions: DataFrame, similarity: float) -> DataFrame:
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in frame["shingles"]]
-        return pd.DataFrame([(frame["doc_id"].iat[x], frame["doc_id"].iat[y]) for x, y in _forest(*_linked(sets, similarity))], columns=["a", "b"])
+        return pd.DataFrame([(frame["doc_id"].iat[x], frame["doc_id"].iat[y]) for x, y in _linking(sets, similarity)], columns=["a", "b"])
 
     return regions.groupBy("region").applyInPandas(compare, "a long, b long")
 
@@ -324,7 +320,7 @@ def _links(regions: DataFrame, similarity: float) -> DataFrame:
         large = sizes.where(F.col("size") > REGION_DOCUMENTS)  # at most one for so many documents, so small enough to broadcast
         if large.isEmpty():
             return links
-        divided = saved(_divide(regions.join(F.broadcast(large), "region", "left_semi"), similarity))
+        divided = saved(_divide(regions.join(F.broadcast(large), "region", "left_semi"), similarity), DIVIDED_ROWS)
         # Where a part keeps nearly all of its region, or most documents are copied, they are too close together or too far apart for pivots.
         parts = divided.groupBy("parent", "region").agg(F.count("*").alias("part")).groupBy("parent").agg(F.max("part").alias("part"), F.sum("part").alias("copies"))
         stuck = saved(parts.join(large.withColumnRenamed("region", "parent"), "parent").where((F.col("part") > 0.7 * F.col("size")) | (F.col("copies") > 2 * F.col("size"))).select(F.col("parent").alias("region")))

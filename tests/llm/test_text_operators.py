@@ -4,11 +4,13 @@ import base64
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from array import array
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +200,19 @@ def test_similar_groups_equal_all_pairs(docs, monkeypatch, region, signatures):
     assert found == {key: (len(sets[key]), group) for key, group in linked_groups(sets, linked).items()}
 
 
+def test_a_dense_group_takes_little_memory():
+    # Made-up sets that are all near copies of one: a million similar pairs.
+    rng = np.random.default_rng(3)
+    first = np.unique(rng.integers(1, 2**63, 100, np.uint64))
+    sets = [np.unique(np.append(np.delete(first, rng.integers(0, 100, 3)), rng.integers(1, 2**63, 3, np.uint64))) for _ in range(1500)]
+    tracemalloc.start()
+    links = ngram_jaccard._linking(sets, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(linked_groups(range(1500), links).values()) == {0} and len(links) == 1499
+    assert peak < 5 * 4 * 1500**2  # a few matrices of all pairs, in single precision
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [("a", None, text), ("a", None, text), ("b", 1, text), ("b", 1, text), ("c", 2, text), ("d", 3, "other words")]
