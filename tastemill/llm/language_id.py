@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.llm.workers import frees_memory
+
 DIMENSIONS = 512
 UNKNOWN = "und"
 
@@ -106,6 +108,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     one vector for each language.
     """
 
+    @frees_memory
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -135,6 +138,7 @@ def language(prototypes: dict[str, np.ndarray], text: Column | str = "text") ->
     names = sorted(prototypes)
     matrix = np.stack([prototypes[name] for name in names]) if names else np.zeros((0, DIMENSIONS), np.float32)
 
+    @frees_memory
     def closest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             vectors = profiles([x or "" for x in texts.to_pylist()])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.components import saved
+from tastemill.llm.workers import frees_memory
 
 #: Shorter common runs, such as headings and greetings, stay.
 LEAST_WORDS = 30
@@ -56,6 +57,7 @@ def _text_runs(text: str, least_words: int) -> tuple[list[int], list[int], list[
 
 
 def _runs(docs: DataFrame, least_words: int) -> DataFrame:
+    @frees_memory
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_text_runs(text or "", least_words) for text in batch.column(1).to_pylist()]
@@ -74,6 +76,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", least_words: int = LEAST
     first = saved(keys.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").select("key", "earliest"))
     repeated = keys.join(first, "key").where("earliest < doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("repeated"))
 
+    @frees_memory
     def cover(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             removed = []

@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 
 from tastemill.llm.components import components, saved
 from tastemill.llm.shingles import mix, shingle_set, word_hashes
+from tastemill.llm.workers import free_memory, frees_memory
 
 WIDTH, SIMILARITY = 3, 0.9
 
@@ -49,7 +50,7 @@ DIVIDED_ROWS = 500
 
 
 def _shingles(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
-    for words in word_hashes([(text or "").encode("utf-8", "surrogatepass").lower() for text in texts]):
+    for words in word_hashes((text or "").encode("utf-8", "surrogatepass").lower() for text in texts):
         yield shingle_set(words, width)
 
 
@@ -124,6 +125,7 @@ Batches = Iterator[pa.RecordBatch]
 def _sketcher(width: int, similarity: float) -> Callable[[Batches], Batches]:
     """For each document (doc_id, text) the size and a digest of its set, and its signatures where a task meets the set first."""
 
+    @frees_memory
     def sketch(batches: Batches) -> Batches:
         cut, seen = Cut(similarity), set()
         for batch in batches:
@@ -165,6 +167,7 @@ def _sharing(docs: DataFrame, sketch: Callable[[Batches], Batches], total: int)
     ranges = np.uint64(1 + total // RANGE_SIGNATURES)
     packed = ["signatures", "digests", "a", "b"]
 
+    @frees_memory
     def deal(batches: Batches) -> Batches:
         for batch in sketch(batches):
             lists = batch.column("signatures")
@@ -247,7 +250,10 @@ def _join_small(regions: DataFrame, similarity: float) -> DataFrame:
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in frame["shingles"]]
-        return pd.DataFrame([(frame["doc_id"].iat[x], frame["doc_id"].iat[y]) for x, y in _linking(sets, similarity)], columns=["a", "b"])
+        links = _linking(sets, similarity)
+        if len(sets) > DIVIDED_ROWS:
+            free_memory()
+        return pd.DataFrame([(frame["doc_id"].iat[x], frame["doc_id"].iat[y]) for x, y in links], columns=["a", "b"])
 
     return regions.groupBy("region").applyInPandas(compare, "a long, b long")
 
@@ -259,6 +265,7 @@ def _divide(regions: DataFrame, similarity: float) -> DataFrame:
     pivots = regions.join(chosen, ["region", "doc_id"]).groupBy("region").agg(F.sort_array(F.collect_list(F.struct("doc_id", "shingles"))).alias("pivots"))
     window = 2 * (1 - similarity) + 1e-6
 
+    @frees_memory
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for region, part in frame.groupby("region"):
@@ -280,6 +287,7 @@ def _by_rare_shingles(regions: DataFrame, similarity: float) -> DataFrame:
     document come first and link nothing, so most documents end here.
     """
 
+    @frees_memory
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = batch.column(1).to_pylist()
@@ -353,6 +361,7 @@ def similar_groups(docs: DataFrame, text: str = "text", width: int = WIDTH, simi
     regions = found.union(found.select("component", "component").distinct()).toDF("digest", "region")
     chosen = saved(regions.join(sets, "digest").select(F.col("first").alias("doc_id"), "region"))
 
+    @frees_memory
     def compute(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for low in range(0, len(frame), 500):

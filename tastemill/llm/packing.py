@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tastemill.llm.workers import frees_memory
+
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 END_OF_TEXT = 1
@@ -143,6 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     schema = T.StructType([docs.schema[key]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
     end, step = array("I", [END_OF_TEXT]).tobytes(), 4 * capacity
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
@@ -226,6 +229,7 @@ def pack(pieces: DataFrame, keys: list[str], length: str = "length", capacity: i
     schema = T.StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     at = pieces.columns.index(length)
 
+    @frees_memory
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows() -> Iterator[tuple]:
             for frame in frames:

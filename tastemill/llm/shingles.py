@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -47,7 +47,7 @@ def _part_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * back[starts]), starts
 
 
-def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
+def word_hashes(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The hashes of each text's words ``[^\\x20\\x09-\\x0D]+``, text by text."""
     group: list[bytes] = []
     size = 0

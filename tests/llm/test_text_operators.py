@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.llm import byte_bpe, chat_format, embedding_dedup, language_id, license_scan, line_dedup, ngram_jaccard, packing, piece_counts, quality_rules
+from tastemill.llm import byte_bpe, chat_format, embedding_dedup, language_id, license_scan, line_dedup, ngram_jaccard, packing, piece_counts, quality_rules, workers
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 ODD = [None, "", " \n\t ", "a", "a b", "Ünï cödé 中文 😀", "x" * 5000, "word " * 3000, "a a a a\na a a a\n\nb"]
@@ -213,6 +213,21 @@ def test_a_dense_group_takes_little_memory():
     assert peak < 5 * 4 * 1500**2  # a few matrices of all pairs, in single precision
 
 
+def test_workers_keep_no_memory_after_a_task():
+    def held():
+        return sum(int(x) for x in re.findall(r"\nPss_Anon:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())) // 1024
+
+    def task(batches):
+        for batch in batches:
+            blocks = [b"x" * 60_000 for _ in range(4000)]  # 240 MB, which the last block keeps from being given back
+            last.append(blocks.pop())
+            yield batch
+
+    last, before = [], held()
+    assert list(workers.frees_memory(task)(iter([1, 2]))) == [1, 2]
+    assert held() - before < 60
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [("a", None, text), ("a", None, text), ("b", 1, text), ("b", 1, text), ("c", 2, text), ("d", 3, "other words")]
